@@ -13,4 +13,12 @@ Layout:
     plans/      end-to-end jobs over a folder of tables, one function per job
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run on executors (pandas UDFs, mapInPandas callbacks, the SQLite data
+# source) are shipped with their code, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "sources", "streaming", "plans"]

@@ -69,7 +69,7 @@ def extract_place_name(text: Column | str, keywords: Sequence[str]) -> Column:
     parts = F.transform(F.regexp_extract_all(t, F.lit(r"[^,\n]+"), 0), lambda p: F.trim(p))
     pattern = r"(?U)\b(?:" + "|".join(re.escape(k) for k in keywords) + r")\b" if keywords else r"(?!)"
     named = F.filter(parts, lambda p: p.rlike(pattern))
-    first = F.coalesce(F.element_at(named, 1), F.lit(""))
+    first = F.coalesce(F.try_element_at(named, F.lit(1)), F.lit(""))
     return title_runs(first)
 
 

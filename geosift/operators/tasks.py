@@ -33,7 +33,7 @@ def pool_day(pool_name: Column | str) -> Column:
     """The date in `PoolMaster_<yyyymmdd>...` (case-sensitive prefix), null if not valid."""
     p = F.col(pool_name) if isinstance(pool_name, str) else pool_name
     digits = F.regexp_extract(p, "^" + POOL_PREFIX + "([0-9]{8})", 1)
-    return F.when(digits != "", F.try_to_date(digits, F.lit("yyyyMMdd")))
+    return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
 
 
 def task_day_view(log: DataFrame, day: dt.date | None = None) -> DataFrame:
