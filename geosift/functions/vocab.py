@@ -27,12 +27,15 @@ class Vocab:
         return [t for t, _ in self.lists.get(name, [])]
 
     def pairs(self, name: str) -> list[tuple[str, str]]:
-        return [(t, lab) for t, lab in self.lists.get(name, [])]
+        """`(term, label)` in position order. A term without a label (a replacement or
+        a type) cannot be applied, so it is left out."""
+        return [(t, lab) for t, lab in self.lists.get(name, []) if lab is not None]
 
     def grouped(self, name: str) -> list[tuple[str, list[str]]]:
-        """Labels in order of their first (lowest-position) term, each with its terms."""
+        """Labels in order of their first (lowest-position) term, each with its terms.
+        Terms without a label are left out."""
         out: dict[str, list[str]] = {}
-        for t, lab in self.lists.get(name, []):
+        for t, lab in self.pairs(name):
             out.setdefault(lab, []).append(t)
         return list(out.items())
 
