@@ -24,11 +24,15 @@ from pyspark.sql import types as T
 
 
 def lcs_length(a: str, b: str) -> int:
-    """Length of the longest common subsequence (bit-parallel, O(len(a)) word operations)."""
-    if len(a) < len(b):
+    """Length of the longest common subsequence (bit-parallel).
+
+    The bit masks are built over the longer string and the loop runs over the shorter
+    one: Python integers of any width cost about the same per operation, so the work is
+    proportional to the shorter length."""
+    if len(a) > len(b):
         a, b = b, a
     m = len(b)
-    if m == 0:
+    if not a or m == 0:
         return 0
     masks: dict[str, int] = {}
     for i, ch in enumerate(b):
@@ -109,20 +113,28 @@ def partial_ratio(a: str, b: str, cutoff: float = 0.0) -> float:
     return best
 
 
-@F.pandas_udf(T.IntegerType())
-def lcs_length_udf(a: pd.Series, b: pd.Series) -> pd.Series:
+# The UDFs are marked non-deterministic only so that the optimizer never copies a call
+# into a pushed-down filter and evaluates it twice; their results are deterministic.
+
+
+def _lcs_length_batch(a: pd.Series, b: pd.Series) -> pd.Series:
     """LCS length per row; null when either side is null (shortcut rows pass nulls)."""
     out = [None if (x is None or y is None) else lcs_length(x, y) for x, y in zip(a, b)]
     return pd.Series(out, dtype="Int32")
 
 
-@F.pandas_udf(T.DoubleType())
-def partial_ratio_udf(a: pd.Series, b: pd.Series) -> pd.Series:
+lcs_length_udf = F.pandas_udf(_lcs_length_batch, T.IntegerType()).asNondeterministic()
+
+
+def _partial_ratio_batch(a: pd.Series, b: pd.Series) -> pd.Series:
     """Partial ratio per row; a null side counts as empty text."""
     out = [partial_ratio(x or "", y or "") for x, y in zip(a, b)]
     return pd.Series(out, dtype="float64")
 
 
+partial_ratio_udf = F.pandas_udf(_partial_ratio_batch, T.DoubleType()).asNondeterministic()
+
+
 def partial_hits_udf(targets: list[str], threshold: float):
     """A UDF giving, per text, the positions (from 0) of the targets whose partial ratio
     against it reaches `threshold`. The target list is a small, fixed vocabulary."""
@@ -136,4 +148,4 @@ def partial_hits_udf(targets: list[str], threshold: float):
             res.append([i for i, name in enumerate(targets) if partial_ratio(name, t, threshold) >= threshold])
         return pd.Series(res)
 
-    return hits
+    return hits.asNondeterministic()

@@ -35,6 +35,18 @@ from geosift.operators.pick import best_candidate
 RESULT = ["row_id", "ll", "matched_key", "score"]
 
 
+def spread_by_input(pairs: DataFrame) -> DataFrame:
+    """Hash-partition gated pairs by input before the fuzzy score.
+
+    The shuffle that produced the pairs carried only id pairs, so adaptive execution may
+    have merged it into a few partitions while each pair now costs a Python LCS call. An
+    explicit partition count (the cluster's shuffle setting) is kept as is, spreading the
+    scoring over every core; and since the winner is picked per input, the aggregation
+    that follows reuses this partitioning with no further shuffle."""
+    n = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.repartition(n, "row_id")
+
+
 def _ll(c: str = "ll"):
     return F.coalesce(F.col(c), F.lit(""))
 
@@ -123,15 +135,16 @@ def _node_match(
     it = C.all_tokens(inp, "row_id", "I", ["postcode"])
     cand = C.join_candidates(it, kp, "row_id", "ord", ["postcode"])
 
-    pairs = cand.join(inp, "row_id").join(nod.drop("postcode"), "ord")
-    o = S.overlap("I", "K")
-    gated = pairs.withColumn("o", o).withColumn("c", F.col("o").cast("double") / F.size("K").cast("double"))
-    gate = S.primary_overlap("I", "K", stop) & (F.col("c") >= F.lit(min_containment))
+    pairs = S.with_shared(cand.join(inp, "row_id").join(nod.drop("postcode"), "ord"))
+    gated = pairs.withColumn("o", F.size("_shared")).withColumn("c", F.col("o").cast("double") / F.size("K").cast("double"))
+    long_shared = F.exists(F.array_except("_shared", S.stop_array(stop)), lambda t: F.length(t) > 2)
+    gate = long_shared & (F.col("c") >= F.lit(min_containment))
     if short_input_or_overlap is not None:
         max_short, min_o = short_input_or_overlap
         gate = gate & ((F.size("I") < max_short) | (F.col("o") >= min_o))
-    gated = gated.where(gate)
-    scored = gated.withColumn("r", S.token_set_ratio("I", "K") / F.lit(100.0)).where(F.col("r") >= F.lit(min_ratio))
+    gated = spread_by_input(gated.where(gate))
+    scored = S.with_token_set_ratio(gated, out="r100").withColumn("r", F.col("r100") / F.lit(100.0))
+    scored = scored.where(F.col("r") >= F.lit(min_ratio))
     blend = (
         F.lit(0.7) * F.col("c")
         + F.lit(0.3) * F.col("r")
@@ -218,6 +231,8 @@ def match_history(
     inp = inputs.select(
         "row_id", clean_postcode("postcode").alias("postcode"), distinct_words(normalize_unicode("full_address")).alias("I")
     ).where(F.col("postcode").isNotNull() & (F.size("I") >= min_overlap))
+    inp = inp.withColumn("flag_i", S.flag_building_tokens("I", building_words))
+    hist = hist.withColumn("flag_k", S.flag_building_tokens("K", building_words))
 
     rarity = C.token_rarity(hist, "K", ["postcode"])
     plen = C.overlap_prefix_len(min_overlap)
@@ -225,20 +240,22 @@ def match_history(
     ip = C.rarest_prefix(inp, "row_id", "I", rarity, plen, ["postcode"])
     cand = C.join_candidates(ip, hp, "row_id", "ord", ["postcode"])
 
-    pairs = cand.join(inp.drop("postcode"), "row_id").join(hist, "ord")
+    pairs = S.with_shared(cand.join(inp.drop("postcode"), "row_id").join(hist, "ord"))
+    o = F.col("o")
+    union = F.size("I") + F.size("K") - o
     gated = (
-        pairs.withColumn("o", S.overlap("I", "K"))
-        .where(F.col("o") >= min_overlap)
-        .withColumn("j", S.jaccard("I", "K"))
-        .where((F.col("j") >= F.lit(0.7)) | (S.effective_overlap("I", "K", stop) >= 3))
+        pairs.withColumn("o", F.size("_shared"))
+        .where(o >= min_overlap)
+        .withColumn("j", o.cast("double") / union.cast("double"))
+        .where((F.col("j") >= F.lit(0.7)) | (F.size(F.array_except("_shared", S.stop_array(stop))) >= 3))
     )
-    scored = gated.withColumn("r", S.token_set_ratio("I", "K") / F.lit(100.0)).where(F.col("r") >= F.lit(0.75))
-    flag_i = S.flag_building_tokens("I", building_words)
-    flag_k = S.flag_building_tokens("K", building_words)
+    scored = S.with_token_set_ratio(spread_by_input(gated), out="r100").withColumn("r", F.col("r100") / F.lit(100.0))
+    scored = scored.where(F.col("r") >= F.lit(0.75))
     b = F.when(
         F.col("j") < F.lit(0.6), F.lit(0.3) * F.col("j") + F.lit(0.7) * F.col("r")
     ).otherwise(F.lit(0.6) * F.col("j") + F.lit(0.4) * F.col("r"))
-    s = F.least((b + S.building_boost(flag_i, flag_k) - S.building_penalty(flag_i, flag_k)) * F.lit(100.0), F.lit(100.0))
+    adjust = S.building_boost("flag_i", "flag_k") - S.building_penalty("flag_i", "flag_k")
+    s = F.least((b + adjust) * F.lit(100.0), F.lit(100.0))
     scored = scored.withColumn("s", s)
     win = best_candidate(scored, "highest", ["ll", "text", "postcode"], score="s", order="pos")
     return win.where(F.col("s") >= F.lit(threshold)).select(
@@ -356,9 +373,11 @@ def match_weighted(
     kp = C.rarest_prefix(gaz, "ord", "K", rarity, C.containment_prefix_len(0.6))
     it = C.all_tokens(inp, "row_id", "I")
     cand = C.join_candidates(it, kp, "row_id", "ord")
-    pairs = cand.join(inp, "row_id").join(gaz, "ord")
-    gated = pairs.withColumn("c", S.containment("I", "K")).where(F.col("c") >= F.lit(0.6))
-    scored = gated.withColumn("r", S.token_set_ratio("I", "K") / F.lit(100.0)).where(F.col("r") >= F.lit(0.6))
+    pairs = S.with_shared(cand.join(inp, "row_id").join(gaz, "ord"))
+    c = F.size("_shared").cast("double") / F.size("K").cast("double")
+    gated = spread_by_input(pairs.withColumn("c", c).where(F.col("c") >= F.lit(0.6)))
+    scored = S.with_token_set_ratio(gated, out="r100").withColumn("r", F.col("r100") / F.lit(100.0))
+    scored = scored.where(F.col("r") >= F.lit(0.6))
 
     kw_i = S.flag_building_substring("a", keywords)
     kw_k = S.flag_building_substring("ck", keywords)

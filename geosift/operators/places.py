@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from geosift.functions.text import as_column, extract_postcode, text_or_empty, title_runs, whole_word_pattern
 
-NBSP = " "
+NBSP = "\u00a0"
 
 
 def scrub_nbsp(df: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geosift.functions.fuzzy import lcs_length_udf
@@ -51,38 +51,64 @@ def primary_overlap(i: Column | str, k: Column | str, stop: Sequence[str]) -> Co
 
 
 def _indel(d: Column, total: Column) -> Column:
-    return F.lit(100.0) - F.lit(100.0) * d.cast("double") / total.cast("double")
+    """100 - 100 * d / total; null when total is 0 (empty sides are decided before)."""
+    return F.lit(100.0) - F.try_divide(F.lit(100.0) * d.cast("double"), total.cast("double"))
 
 
-def token_set_ratio(i: Column | str, k: Column | str) -> Column:
-    """Token-set ratio, 0 to 100.
+def with_shared(df: DataFrame, i: str = "I", k: str = "K", out: str = "_shared") -> DataFrame:
+    """Add the sorted shared tokens of two distinct token arrays, computed once per pair.
+    Overlap, containment, Jaccard and the token-set ratio are all derived from it."""
+    return df.withColumn(out, F.array_sort(F.array_intersect(i, k)))
+
+
+def with_token_set_ratio(df: DataFrame, i: str = "I", k: str = "K", out: str = "token_set", shared: str = "_shared") -> DataFrame:
+    """Add the token-set ratio, 0 to 100, of two distinct token arrays.
 
     0 if either set is empty; 100 if one contains the other. Otherwise, with `x` the
     sorted shared tokens joined by spaces and `a`, `b` = `x` followed by each side's sorted
     remainder, the best of ratio(a, b), ratio(x, a) and ratio(x, b). `x` is a prefix of
-    `a` and `b`, so ratio(x, a) needs no LCS, and LCS(a, b) is |x| + 1 + LCS of the two
-    remainders (or just that LCS when nothing is shared).
-    """
-    i, k = as_column(i), as_column(k)
-    shared = F.array_sort(F.array_intersect(i, k))
-    ra = F.array_join(F.array_sort(F.array_except(i, k)), " ")
-    rb = F.array_join(F.array_sort(F.array_except(k, i)), " ")
-    x = F.array_join(shared, " ")
-    lx = F.length(x)
-    la = F.when(lx > 0, lx + 1 + F.length(ra)).otherwise(F.length(ra))
-    lb = F.when(lx > 0, lx + 1 + F.length(rb)).otherwise(F.length(rb))
-    general = (F.size(i) > 0) & (F.size(k) > 0) & (F.size(F.array_except(i, k)) > 0) & (F.size(F.array_except(k, i)) > 0)
-    rem_lcs = lcs_length_udf(F.when(general, ra), F.when(general, rb))
-    lcs_ab = F.when(lx > 0, lx + 1 + rem_lcs).otherwise(rem_lcs)
-    r_ab = _indel(la + lb - 2 * lcs_ab, la + lb)
-    r_xa = _indel(la - lx, lx + la)
-    r_xb = _indel(lb - lx, lx + lb)
-    best = F.greatest(r_ab, r_xa, r_xb)
-    return (
-        F.when((F.size(i) == 0) | (F.size(k) == 0), F.lit(0.0))
-        .when((F.size(F.array_except(i, k)) == 0) | (F.size(F.array_except(k, i)) == 0), F.lit(100.0))
-        .otherwise(best)
+    `a` and `b`, so ratio(x, a) and ratio(x, b) need no LCS, and LCS(a, b) is the prefix
+    plus the LCS of the two remainders. That LCS (a Python UDF) is computed only when its
+    upper bound, the shorter remainder, could beat the other two ratios.
+
+    Each intermediate is its own column, computed once per pair; the helper columns are
+    dropped again."""
+    d = df if shared in df.columns else with_shared(df, i, k, shared)
+    drop_shared = shared not in df.columns
+    d = d.select(
+        "*",
+        F.array_join(F.array_sort(F.array_except(i, k)), " ").alias("_ts_ra"),
+        F.array_join(F.array_sort(F.array_except(k, i)), " ").alias("_ts_rb"),
+        F.length(F.array_join(shared, " ")).alias("_ts_lx"),
+        F.size(i).alias("_ts_ni"),
+        F.size(k).alias("_ts_nk"),
+        F.size(shared).alias("_ts_no"),
+    )
+    lx, ra, rb = F.col("_ts_lx"), F.length("_ts_ra"), F.length("_ts_rb")
+    prefix = F.when(lx > 0, lx + 1).otherwise(F.lit(0))
+    d = d.select(
+        "*",
+        (prefix + ra).alias("_ts_la"),
+        (prefix + rb).alias("_ts_lb"),
+        prefix.alias("_ts_prefix"),
+        ((F.col("_ts_ni") > F.col("_ts_no")) & (F.col("_ts_nk") > F.col("_ts_no")) & (F.col("_ts_no") >= 0)).alias("_ts_general"),
+    )
+    la, lb, pre = F.col("_ts_la"), F.col("_ts_lb"), F.col("_ts_prefix")
+    native = F.greatest(_indel(la - lx, lx + la), _indel(lb - lx, lx + lb))
+    bound = _indel(la + lb - 2 * (pre + F.least(ra, rb)), la + lb)
+    d = d.select("*", native.alias("_ts_native"), (F.col("_ts_general") & (bound > native)).alias("_ts_needed"))
+    needed = F.col("_ts_needed")
+    d = d.withColumn("_ts_lcs", lcs_length_udf(F.when(needed, F.col("_ts_ra")), F.when(needed, F.col("_ts_rb"))))
+    r_ab = _indel(la + lb - 2 * (pre + F.col("_ts_lcs")), la + lb)
+    ratio = (
+        F.when((F.col("_ts_ni") == 0) | (F.col("_ts_nk") == 0), F.lit(0.0))
+        .when(~F.col("_ts_general"), F.lit(100.0))
+        .when(needed, F.greatest(r_ab, F.col("_ts_native")))
+        .otherwise(F.col("_ts_native"))
     )
+    d = d.withColumn(out, ratio)
+    helpers = [c for c in d.columns if c.startswith("_ts_")] + ([shared] if drop_shared else [])
+    return d.drop(*helpers)
 
 
 def mentioned_terms(text: Column | str, terms: Sequence[str]) -> Column:

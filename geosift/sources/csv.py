@@ -121,7 +121,7 @@ def csv_parse_bodies(
         idx = F.array_position(F.col("_header"), F.lit(header)).cast("int")
         value = F.coalesce(F.when(idx > 0, F.try_element_at(fields, idx)), F.lit(""))
         if nbsp_to_space:
-            value = F.translate(value, " ", " ")
+            value = F.translate(value, "\u00a0", " ")
         out.append(value.alias(name))
     return rows.select(*out)
 

@@ -87,7 +87,7 @@ def scrub_nbsp(d):
         row = {}
         for k, v in r.items():
             t = _ts_text(v)
-            row[k.replace(" ", " ")] = None if t is None else t.replace(" ", " ")
+            row[k.replace("\u00a0", " ")] = None if t is None else t.replace("\u00a0", " ")
         out.append(row)
     return out
 
@@ -157,7 +157,7 @@ def enrich_places(d):
     rules = B.grouped(d, "place_types")
     out = []
     for r in _inputs(d):
-        a = B.s0(r["full_address"]).replace(" ", " ")
+        a = B.s0(r["full_address"]).replace("\u00a0", " ")
         m = re.search(r"\b[0-9]{5}\b", a)
         out.append({"row_id": r["row_id"], "place_type": _classify(a, rules), "postcode_extracted": m.group(0) if m else ""})
     return out
