@@ -433,6 +433,28 @@ def tfidf_vectors(gazetteer: DataFrame, abbreviations: Sequence[tuple[str, str]]
     return tfidf_model(gazetteer, abbreviations)[1].select("ord", "gram", "weight")
 
 
+# A vector is stored as this many small maps, split by bigram hash, because a map lookup
+# scans the map's keys: a lookup then scans about |vector| / VECTOR_BUCKETS entries.
+VECTOR_BUCKETS = 32
+
+
+def _bucketed_map(entries: str):
+    """Array of VECTOR_BUCKETS maps gram -> weight from (b, gram, weight) entries."""
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(VECTOR_BUCKETS - 1)),
+        lambda b: F.map_from_entries(
+            F.transform(F.filter(F.col(entries), lambda e: e["b"] == b), lambda e: F.struct(e["gram"], e["weight"]))
+        ),
+    )
+
+
+def _suffix_norms(weights: DataFrame, id_col: str) -> DataFrame:
+    """Per row of a vector, the norm of the vector from this bigram on, in the global
+    order (rarest first by gazetteer document frequency, then by bigram)."""
+    w = Window.partitionBy(id_col).orderBy("df", "gram").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return weights.withColumn("_rest", F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(w)))
+
+
 def match_tfidf(
     inputs: DataFrame,
     gazetteer: DataFrame,
@@ -444,31 +466,42 @@ def match_tfidf(
     to 9 places; highest wins, ties to the lowest `ord`; accepted when round(cosine x 100)
     reaches the threshold of the input's postcode (`overrides`, default 85 in 53300).
 
-    Candidates (Bayardo, Ma and Srikant, WWW 2007): with unit vectors, a pair can reach
-    cosine t only if it shares a key bigram from which the rest of the key vector (in a
-    fixed rarest-first order) still has norm >= t. Only those bigrams are indexed, with
-    t the lowest accepting cosine.
+    Candidates (prefix filtering for cosine; Bayardo, Ma and Srikant, WWW 2007): fix one
+    order of all bigrams, rarest first. For unit vectors x and y whose first shared
+    bigram is p, cos(x, y) <= |x from p| * |y from p|. So a pair reaching the lowest
+    accepting cosine t shares a bigram at which both remaining norms, and their product,
+    are at least t. Only such bigrams are joined, on both sides; the exact cosine is then
+    computed for the surviving pairs. No accepted match is lost.
     """
     overrides = {"53300": 85.0} if overrides is None else overrides
     idf, vectors = tfidf_model(gazetteer, abbreviations)
     low = min([threshold, *overrides.values()])
     min_cos = (low - 0.5) / 100.0 - 1e-6
 
-    w = Window.partitionBy("ord").orderBy("df", "gram").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    indexed = vectors.withColumn("_rest", F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(w))).where(
-        F.col("_rest") >= F.lit(min_cos)
-    )
-    key_vec = vectors.groupBy("ord").agg(F.map_from_entries(F.collect_list(F.struct("gram", "weight"))).alias("kv"))
+    key_prefix = _suffix_norms(vectors, "ord").where(F.col("_rest") >= F.lit(min_cos))
+    bucket = F.pmod(F.hash("gram"), F.lit(VECTOR_BUCKETS))
+    key_vec = vectors.groupBy("ord").agg(F.collect_list(F.struct(bucket.alias("b"), "gram", "weight")).alias("kv"))
 
     inp = inputs.select("row_id", clean_postcode("postcode").alias("postcode"), normalize_abbrev("full_address", abbreviations).alias("a"))
     in_tf = _bigram_counts(inp, "row_id", "a").join(idf.select("gram", "idf", "df"), "gram")
     in_w = _unit_weights(in_tf, "row_id")
-    in_vec = in_w.groupBy("row_id").agg(F.array_sort(F.collect_list(F.struct("gram", "weight"))).alias("iv"))
-
-    cand = in_w.select("row_id", "gram").join(indexed.select("ord", "gram"), "gram").select("row_id", "ord").distinct()
+    in_prefix = _suffix_norms(in_w, "row_id").where(F.col("_rest") >= F.lit(min_cos))
+    entries = F.collect_list(F.struct(bucket.alias("b"), "gram", "weight"))
+    in_vec = in_w.groupBy("row_id").agg(entries.alias("_e")).select("row_id", _bucketed_map("_e").alias("iv"))
+
+    cand = (
+        in_prefix.select("row_id", "gram", F.col("_rest").alias("_ri"))
+        .join(key_prefix.select("ord", "gram", F.col("_rest").alias("_rk")), "gram")
+        .where(F.col("_ri") * F.col("_rk") >= F.lit(min_cos))
+        .select("row_id", "ord")
+        .distinct()
+    )
     pairs = cand.join(in_vec, "row_id").join(key_vec, "ord")
-    dot = F.aggregate("iv", F.lit(0.0), lambda acc, e: acc + e["weight"] * F.coalesce(F.col("kv")[e["gram"]], F.lit(0.0)))
-    scored = pairs.withColumn("cos", F.round(dot, 9))
+    def weight_in_input(e):
+        return F.coalesce(F.element_at(F.element_at(F.col("iv"), e["b"] + 1), e["gram"]), F.lit(0.0))
+
+    dot = F.aggregate("kv", F.lit(0.0), lambda acc, e: acc + e["weight"] * weight_in_input(e))
+    scored = pairs.select("row_id", "ord", F.round(dot, 9).alias("cos"))
     win = best_candidate(scored, "highest", [], score="cos")
     keys = gazetteer.select("ord", text_or_empty("key").alias("raw_key"), "ll")
     res = win.join(keys, "ord").join(inp.select("row_id", "postcode"), "row_id")
