@@ -84,6 +84,11 @@ def place_file_enrichment(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def html_tables_of_pages(spark: SparkSession, d: str) -> DataFrame:
+    """Every table of every stored page as numbered rows, without writing them."""
+    return html_tables(table(spark, d, "web_pages"))
+
+
 def html_table_extract(spark: SparkSession, d: str) -> DataFrame:
     """Every table of every stored page as numbered rows; writes one CSV per (page,
     table) and prints how many pages hold no table."""

@@ -189,6 +189,13 @@ def tfidf_vectors(spark: SparkSession, d: str) -> DataFrame:
     return M.tfidf_vectors(table(spark, d, "gazetteer"), vocab(spark, d).pairs("abbreviations"))
 
 
+def tfidf_matches(spark: SparkSession, d: str) -> DataFrame:
+    """Nearest gazetteer key by bigram TF-IDF cosine, one row per input."""
+    inputs = _inputs(spark, d)
+    winners = M.match_tfidf(inputs, table(spark, d, "gazetteer"), vocab(spark, d).pairs("abbreviations"))
+    return attach_matches(inputs.select("row_id"), winners)
+
+
 def geocode_tfidf(spark: SparkSession, d: str) -> DataFrame:
     """Nearest gazetteer key by bigram TF-IDF cosine; written as CSV."""
     inputs = _inputs(spark, d)
