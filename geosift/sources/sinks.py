@@ -18,8 +18,9 @@ def csv_sink(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: s
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV written by `csv_sink` back with every column as text."""
-    return (
+    """Read CSV written by `csv_sink` back with every column as text. A null is written
+    as an empty field, so every empty field reads back as ""."""
+    df = (
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
@@ -27,6 +28,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
         .option("inferSchema", False)
         .csv(path)
     )
+    return df.na.fill("")
 
 
 def parquet_export(df: DataFrame, path: str, partition_col: str = "data_date") -> int:
