@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -35,7 +36,20 @@ def build_session(
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table `name` stored as `<data_dir>/<name>.parquet`."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    return spread_few_files(spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")))
+
+
+def spread_few_files(df: DataFrame) -> DataFrame:
+    """Spread a table stored in fewer files than the session has cores over all cores.
+
+    Spark cannot split a Parquet row group, so a table landed as one file with one row
+    group is scanned, and cleaned row by row, in a single task. When the table has fewer
+    files than cores, its rows are dealt round-robin to every core first. A table stored
+    as many files, as any large table is, is scanned in parallel and left unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -72,3 +86,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep a prepared side that one plan reads several times (token rarity, prefixes
+    and pair features all read it), in memory and spilling to disk. Lost blocks are
+    recomputed from lineage, so losing an executor costs time, not results."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -215,7 +215,8 @@ def html_tables(pages: DataFrame, id_col: str = "page_id", html_col: str = "html
                         out["row_no"].append(rno)
                         out["is_header"].append(bool(is_header))
                         out["cells"].append(cells)
-            yield pd.DataFrame(out)
+            if out["page_id"]:
+                yield pd.DataFrame(out)
 
     return pages.select(id_col, html_col).mapInPandas(run, TABLE_SCHEMA)
 
@@ -231,7 +232,8 @@ def list_items(pages: DataFrame, id_col: str = "page_id", html_col: str = "html"
                     out["page_id"].append(int(pid))
                     out["item_no"].append(n)
                     out["text"].append(text)
-            yield pd.DataFrame(out)
+            if out["page_id"]:
+                yield pd.DataFrame(out)
 
     return pages.select(id_col, html_col).mapInPandas(run, ITEM_SCHEMA)
 

@@ -109,6 +109,7 @@ def workbook_ingest(spark: SparkSession, path: str, sheet: str | None, columns:
                     for c in columns:
                         i = idx.get(c)
                         out[c].append(cells[i] if i is not None and i < len(cells) else "")
-            yield pd.DataFrame(out)
+            if out["file"]:
+                yield pd.DataFrame(out)
 
     return files.mapInPandas(run, schema)
