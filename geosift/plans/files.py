@@ -6,6 +6,7 @@ replace an earlier run use a fixed path there, one-off outputs a fresh path.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,8 @@ def history_year_export(spark: SparkSession, d: str, lo: int = 202501, hi: int =
     replacing an earlier export of the same range; print the row count and return the
     exported rows as read back."""
     rows = month_range(table(spark, d, "geo_history"), lo, hi, ("postcode", "ll", "split", "data_date"))
-    path = os.path.join(shared_dir(spark), "exports", f"history_{lo}_{hi}")
+    source = hashlib.sha1(os.path.abspath(d).encode()).hexdigest()[:12]
+    path = os.path.join(shared_dir(spark), "exports", source, f"history_{lo}_{hi}")
     n = parquet_export(rows, path, "data_date")
     print(f"history_year_export: {n} rows written to {path}")
     return spark.read.parquet(path).select("postcode", "ll", "split", "data_date")

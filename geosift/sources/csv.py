@@ -111,7 +111,7 @@ def csv_parse_bodies(
     parsed = files.select(F.col(id_col), records.alias("_recs"))
     parsed = parsed.select(
         id_col,
-        F.transform(csv_fields(F.element_at("_recs", 1)), lambda h: F.trim(h)).alias("_header"),
+        F.transform(csv_fields(F.element_at("_recs", 1)), lambda h: F.regexp_replace(h, r"(?U)^\s+|\s+$", "")).alias("_header"),
         F.slice("_recs", 2, F.greatest(F.size("_recs") - 1, F.lit(0))).alias("_data"),
     )
     rows = parsed.select(id_col, "_header", F.posexplode("_data").alias("_pos", "_rec"))

@@ -12,6 +12,7 @@ def csv_sink(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: s
     """Write UTF-8 CSV with a header. Fields holding a comma, quote or line break are
     quoted with quotes doubled (RFC 4180), so `read_csv_text` gives the rows back."""
     w = df.write.mode(mode).option("header", True).option("encoding", "UTF-8").option("escape", '"')
+    w = w.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)
