@@ -144,3 +144,87 @@ def extract_place_name(spark: SparkSession, d: str) -> DataFrame:
     keywords = P.place_name_keywords(v.grouped("place_types"), v.terms("building_a"))
     inputs = table(spark, d, "geo_inputs")
     return inputs.select("row_id", P.extract_place_name("full_address", keywords).alias("name"))
+
+
+# DuckDB statements that state what the cleaning jobs return, over the tables as views
+# under their own names. The tests compare each job with its statement. `_WS` is Unicode
+# white space as Python and Java see it.
+
+_WS = "\\s\\x{0b}\\x{85}\\p{Z}"
+
+
+def _words_sql(expr: str) -> str:
+    return "regexp_extract_all(" + expr + ", '[^" + _WS + "]+')"
+
+
+
+UNICODE_CLEAN_SQL = """
+SELECT row_id, trim(regexp_replace(lower(COALESCE(full_address, '')), '[^\\p{L}\\p{N}_/]+', ' ', 'g')) AS text FROM geo_inputs
+"""
+
+ASCII_CLEAN_SQL = """
+SELECT row_id, trim(regexp_replace(lower(COALESCE(full_address, '')), '[^a-z0-9/]+', ' ', 'g')) AS text FROM geo_inputs
+"""
+
+FIRST_WORDS_SQL = (
+    "WITH w AS (SELECT row_id, " + _words_sql("COALESCE(full_address, '')") + " AS ws FROM geo_inputs)\n"
+    "SELECT row_id, array_to_string(list_filter(ws, lambda x, i: list_position(ws, x) = i), ' ') AS text FROM w"
+)
+
+TRAILING_NUMBER_SPLIT_SQL = """
+SELECT row_id, regexp_replace(COALESCE(full_address, ''), '([0-9]+)$', ' \\1') AS text FROM geo_inputs
+"""
+
+FIRST_POSTCODE_SQL = """
+SELECT row_id, regexp_extract(COALESCE(full_address, ''), '\\b[0-9]{5}\\b', 0) AS postcode FROM geo_inputs
+"""
+
+ADDRESS_TOKENS_SQL = (
+    "WITH w AS (SELECT row_id, " + _words_sql("COALESCE(full_address, '')") + " AS ws FROM geo_inputs),\n"
+    "t AS (SELECT row_id, list_filter(ws, lambda x, i: list_position(ws, x) = i) AS tokens FROM w),\n"
+    "stop AS (SELECT list(term) AS s FROM match_vocab WHERE list_name = 'stop_a')\n"
+    "SELECT row_id, tokens, list_filter(tokens, lambda x: NOT list_contains(stop.s, x)) AS effective FROM t, stop"
+)
+
+SHEET_KEYWORDS_SQL = (
+    "SELECT DISTINCT lower(regexp_replace(v, '^[" + _WS + "]+|[" + _WS + "]+$', '', 'g')) AS keyword\n"
+    "FROM (UNPIVOT building_sheet ON COLUMNS(* EXCLUDE (row_no)) INTO NAME c VALUE v)\n"
+    "WHERE v IS NOT NULL AND regexp_replace(v, '^[" + _WS + "]+|[" + _WS + "]+$', '', 'g') <> ''"
+)
+
+BUILDING_FLAGS_SQL = """
+WITH kw AS (SELECT list(term) AS terms, list_distinct(flatten(list(string_split(term, ' ')))) AS words
+            FROM match_vocab WHERE list_name = 'building_b'),
+t AS (SELECT row_id, trim(regexp_replace(lower(COALESCE(full_address, '')), '[^\\p{L}\\p{N}_/]+', ' ', 'g')) AS t FROM geo_inputs)
+SELECT row_id, list_has_any(string_split(t, ' '), kw.words) AS token_flag,
+       len(list_filter(kw.terms, lambda k: contains(t, k))) > 0 AS substring_flag
+FROM t, kw
+"""
+
+_PLACE_RULES = """
+rules AS (SELECT DISTINCT label, term, min(position) OVER (PARTITION BY label) AS label_rank
+          FROM match_vocab WHERE list_name = 'place_types' AND label IS NOT NULL)
+"""
+
+PLACE_TYPES_SQL = "WITH a AS (SELECT row_id, lower(COALESCE(full_address, '')) AS a FROM geo_inputs)," + _PLACE_RULES + """
+SELECT a.row_id, COALESCE(h.label, 'Unknown') AS place_type FROM a LEFT JOIN (
+  SELECT a.row_id, arg_min(r.label, r.label_rank) AS label FROM a JOIN rules AS r ON contains(a.a, r.term) GROUP BY a.row_id
+) AS h USING (row_id)
+"""
+
+PLACE_ENRICHMENT_SQL = (
+    "WITH a AS (SELECT row_id, replace(COALESCE(full_address, ''), chr(160), ' ') AS raw FROM geo_inputs),"
+    + _PLACE_RULES
+    + """
+SELECT a.row_id, COALESCE(h.label, 'Unknown') AS place_type, regexp_extract(a.raw, '\\b[0-9]{5}\\b', 0) AS postcode_extracted
+FROM a LEFT JOIN (
+  SELECT a.row_id, arg_min(r.label, r.label_rank) AS label FROM a JOIN rules AS r ON contains(lower(a.raw), r.term) GROUP BY a.row_id
+) AS h USING (row_id)
+"""
+)
+
+KEY_CATEGORIES_SQL = """
+WITH cats AS (SELECT DISTINCT label AS category, term FROM match_vocab WHERE list_name = 'categories' AND label IS NOT NULL)
+SELECT DISTINCT g.ord, c.category FROM gazetteer AS g JOIN cats AS c ON regexp_matches(lower(g.key), '\\b' || c.term || '\\b')
+WHERE g.key IS NOT NULL
+"""

@@ -112,3 +112,112 @@ def building_mention_counts(spark: SparkSession, d: str, postcode: str = "43000"
     counts = hits.groupBy("i").agg(F.count(F.lit(1)).alias("count"))
     names = spark.createDataFrame([(i, t) for i, t in enumerate(targets)], "i int, name string")
     return names.join(counts, "i", "left").select("name", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
+
+
+# DuckDB statements that state what the profile jobs return, over the tables as views
+# under their own names. The tests compare each job with its statement.
+
+MONTHLY_ROW_COUNTS_SQL = """
+SELECT m.data_date, COALESCE(c.n, 0) AS "rows"
+FROM (VALUES (202504), (202505), (202506), (202507)) AS m(data_date)
+LEFT JOIN (SELECT data_date, count(*) AS n FROM geo_history GROUP BY data_date) AS c USING (data_date)
+"""
+
+MONTHLY_FIRST_ROWS_SQL = """
+SELECT data_date, pos, ord, address, postcode, ll FROM (
+  SELECT *, row_number() OVER (PARTITION BY data_date ORDER BY ord) AS pos
+  FROM geo_history WHERE data_date IN (202504, 202505, 202506, 202507)
+) WHERE pos <= 3
+"""
+
+MONTHLY_PROFILE_SQL = """
+WITH months(data_date) AS (VALUES (202504), (202505), (202506), (202507)),
+counts AS (
+  SELECT m.data_date, COALESCE(c.n, 0) AS n FROM months AS m
+  LEFT JOIN (SELECT data_date, count(*) AS n FROM geo_history GROUP BY data_date) AS c USING (data_date)
+),
+firsts AS (
+  SELECT * FROM (
+    SELECT data_date, row_number() OVER (PARTITION BY data_date ORDER BY ord) AS position, ord, address, postcode, ll
+    FROM geo_history WHERE data_date IN (202504, 202505, 202506, 202507)
+  ) WHERE position <= 3
+)
+SELECT c.data_date, c.n AS "rows", COALESCE(f.position, 0) AS position, f.ord, f.address, f.postcode, f.ll
+FROM counts AS c LEFT JOIN firsts AS f USING (data_date)
+"""
+
+POSTCODE_RECORDS_SQL = """
+SELECT row_number() OVER (ORDER BY ord) AS n, ord, address, postcode, ll, data_date, split FROM (
+  SELECT * FROM geo_history
+  WHERE regexp_replace(postcode, '^\\s+|\\s+$', '', 'g') = '43000' ORDER BY ord LIMIT 100
+)
+"""
+
+HISTORY_MONTH_RANGE_SQL = """
+SELECT ord, postcode, ll, split, data_date FROM geo_history WHERE data_date BETWEEN 202501 AND 202512
+"""
+
+COMMONEST_KEY_SQL = """
+SELECT key, n AS "count" FROM (
+  SELECT key, count(*) AS n, min(ord) AS first_ord FROM gazetteer WHERE key IS NOT NULL GROUP BY key
+) ORDER BY n DESC, first_ord LIMIT 1
+"""
+
+REPEATED_KEYS_SQL = """
+SELECT key, n AS "count", first_ord, row_number() OVER (ORDER BY first_ord) AS "rank" FROM (
+  SELECT key, count(*) AS n, min(ord) AS first_ord FROM gazetteer WHERE key IS NOT NULL GROUP BY key
+) WHERE n > 1
+"""
+
+KEY_LIST_SUMMARY_SQL = """
+WITH k AS (SELECT key, count(*) AS n, min(ord) AS first_ord FROM gazetteer WHERE key IS NOT NULL GROUP BY key),
+top AS (SELECT key FROM k ORDER BY n DESC, first_ord LIMIT 1),
+d AS (SELECT COALESCE(list(key ORDER BY first_ord), []) AS ks FROM k WHERE n > 1)
+SELECT top.key AS top_key,
+  CASE WHEN len(d.ks) = 0 THEN '-' ELSE array_to_string(d.ks[1:5], ', ') END AS first_duplicates,
+  len(d.ks)::BIGINT AS duplicate_count,
+  array_to_string(d.ks, '; ') AS all_duplicates
+FROM top, d
+"""
+
+GENERIC_KEYS_SQL = """
+WITH k AS (
+  SELECT ord, lower(replace(replace(replace(replace(
+    translate(COALESCE(key, ''), ',._;''{}[]\\?!*:' || chr(10), '               '),
+    'taman', 'tmn'), 'lorong', 'lrg'), 'kampung', 'kg'), 'jalan', 'jln')) AS t
+  FROM gazetteer
+)
+SELECT ord, len(list_distinct(regexp_extract_all(t, '[^\\s\\x{0b}\\x{85}\\p{Z}]+'))) < 4 AND NOT regexp_matches(t, '[0-9]') AS generic
+FROM k
+"""
+
+BARE_STREET_NAMES_DROPPED_SQL = """
+WITH k AS (SELECT ord, key, lower(regexp_replace(key, '^[\\s\\x{0b}\\x{85}\\p{Z}]+|[\\s\\x{0b}\\x{85}\\p{Z}]+$', '', 'g')) AS k
+           FROM gazetteer WHERE key IS NOT NULL)
+SELECT ord, key FROM k
+WHERE NOT (regexp_full_match(k, 'jalan[\\s\\x{0b}\\x{85}\\p{Z}]*[0-9]+[a-z]?')
+           OR (contains(k, 'jalan ') AND len(regexp_extract_all(k, '[^\\s\\x{0b}\\x{85}\\p{Z}]+')) <= 3))
+"""
+
+CATEGORY_KEYS_SQL = """
+WITH cats AS (SELECT DISTINCT label AS category, term FROM match_vocab WHERE list_name = 'categories' AND label IS NOT NULL),
+keys AS (SELECT DISTINCT regexp_replace(key, '^[\\s\\x{0b}\\x{85}\\p{Z}]+|[\\s\\x{0b}\\x{85}\\p{Z}]+$', '', 'g') AS key
+         FROM gazetteer WHERE key IS NOT NULL),
+kept AS (SELECT key, lower(key) AS k FROM keys
+         WHERE NOT (regexp_full_match(lower(key), 'jalan[\\s\\x{0b}\\x{85}\\p{Z}]*[0-9]+[a-z]?')
+                    OR (contains(lower(key), 'jalan ') AND len(regexp_extract_all(lower(key), '[^\\s\\x{0b}\\x{85}\\p{Z}]+')) <= 3))),
+tagged AS (SELECT DISTINCT c.category, kept.key FROM kept JOIN cats AS c ON regexp_matches(kept.k, '\\b' || c.term || '\\b'))
+SELECT category, key, row_number() OVER (PARTITION BY category ORDER BY key) AS pos FROM tagged
+"""
+
+CATEGORY_REPORT_SQL = """
+WITH names AS (""" + CATEGORY_KEYS_SQL + """),
+positions AS (SELECT DISTINCT pos FROM names)
+SELECT p.pos AS position,
+  COALESCE(max(CASE WHEN n.category = 'building' THEN n.key END), '') AS building,
+  COALESCE(max(CASE WHEN n.category = 'education' THEN n.key END), '') AS education,
+  COALESCE(max(CASE WHEN n.category = 'mall' THEN n.key END), '') AS mall,
+  COALESCE(max(CASE WHEN n.category = 'hospital' THEN n.key END), '') AS hospital,
+  COALESCE(max(CASE WHEN n.category = 'extra' THEN n.key END), '') AS extra
+FROM positions AS p JOIN names AS n USING (pos) GROUP BY p.pos
+"""
