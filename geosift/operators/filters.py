@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from geosift.functions.text import clean_postcode, distinct_words, normalize_street, strip_ws, text_or_empty, words
 from geosift.functions.tokens import token_list_items
+from geosift.operators.candidates import position_by_unique
 
 
 def postcode_lookup(history: DataFrame, postcode: str, limit: int | None = 100) -> DataFrame:
@@ -18,10 +19,10 @@ def postcode_lookup(history: DataFrame, postcode: str, limit: int | None = 100)
     rows = history.where(clean_postcode("postcode") == F.lit(postcode.strip()))
     if limit is not None:
         rows = rows.orderBy("ord").limit(limit)
-        w = Window.orderBy("ord")
-    else:
-        w = Window.partitionBy(clean_postcode("postcode")).orderBy("ord")
-    return rows.withColumn("n", F.row_number().over(w)).select("n", *history.columns)
+        return rows.withColumn("n", F.row_number().over(Window.orderBy("ord"))).select("n", *history.columns)
+    # Without a limit one postcode can be a large share of the history: number it in
+    # bounded ord ranges instead of one window over the whole postcode.
+    return position_by_unique(rows, [], "ord", "n").select(F.col("n"), *history.columns)
 
 
 def month_range(history: DataFrame, lo: int, hi: int, columns: Sequence[str] = ("ord", "postcode", "ll", "split", "data_date")) -> DataFrame:
