@@ -159,8 +159,16 @@ def containment_prefix_len(threshold: float) -> Callable[[Column], Column]:
 
 
 def join_candidates(left_tokens: DataFrame, right_tokens: DataFrame, left_id: str, right_id: str, block_cols: Sequence[str] = ()) -> DataFrame:
-    """Distinct id pairs sharing a token (within a block)."""
-    return left_tokens.join(right_tokens, [*block_cols, "token"]).select(left_id, right_id).distinct()
+    """Distinct id pairs sharing a token (within a block).
+
+    The pairs are hash-partitioned by the left id into the session's shuffle-partition
+    count before de-duplication, which that partitioning already satisfies. The pairs
+    are small rows but each costs real work later (set operations, fuzzy scores), so an
+    explicit count keeps adaptive execution from merging them into a few tasks, and the
+    join to the left side's features that follows needs no further shuffle of the pairs."""
+    n = int(left_tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = left_tokens.join(right_tokens, [*block_cols, "token"]).select(left_id, right_id)
+    return pairs.repartition(n, left_id).distinct()
 
 
 def position_by_unique(rows: DataFrame, group_cols: Sequence[str], order_col: str, out: str, descending: bool = False, bucket_width: int = 1 << 16) -> DataFrame:

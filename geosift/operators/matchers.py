@@ -66,11 +66,14 @@ def match_jaccard(inputs: DataFrame, history: DataFrame, threshold: float = 0.70
     and space-joined; `score` is Jaccard x 100 rounded to 2 places, half to even.
 
     Identical candidates (same postcode and token set) are scored once: under the
-    `highest` rule only the one with the lowest `ord` can win.
+    `highest` rule only the one with the lowest `ord` can win. A history row without
+    tokens has no prefix tokens, so it never becomes a candidate; it is not filtered
+    out up front, because such a filter would be pushed below the parallel spread of the
+    scan and parse every stored list a second time in the scan task.
     """
     hist = (
         history.select("ord", clean_postcode("postcode").alias("postcode"), parse_token_list("split").alias("K"), "ll")
-        .where(F.col("postcode").isNotNull() & (F.size("K") > 0))
+        .where(F.col("postcode").isNotNull())
         .groupBy("postcode", F.array_sort("K").alias("K"))
         .agg(F.min_by(F.struct("ord", "ll"), "ord").alias("_c"))
         .select("_c.ord", "postcode", "K", "_c.ll")
