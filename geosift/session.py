@@ -44,14 +44,14 @@ def spread_few_files(df: DataFrame) -> DataFrame:
 
     Spark cannot split a Parquet row group, so a table landed as one file with one row
     group is scanned, and cleaned row by row, in a single task. When the table has fewer
-    files than cores, its rows are hash-partitioned over every core first (by all their
-    columns: even, deterministic on retry, and with none of the sort that a round-robin
-    repartition does first). A table stored as many files, as any large table is, is
-    scanned in parallel and left unchanged."""
+    files than cores, its rows are hash-partitioned over every core first, by the first
+    column, which is the table's row id: even, deterministic on retry, free of the sort a
+    round-robin repartition does first, and leaving the other columns prunable. A table
+    stored as many files, as any large table is, is scanned in parallel and left as is."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if len(df.inputFiles()) >= cores:
         return df
-    return df.repartition(cores, *[df[c] for c in df.columns])
+    return df.repartition(cores, df[df.columns[0]])
 
 
 def shared_dir(spark: SparkSession) -> str:
