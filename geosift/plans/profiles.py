@@ -11,6 +11,8 @@ from geosift.operators import filters as FL
 from geosift.operators import profile as PR
 from geosift.operators.places import tag_categories
 from geosift.plans.common import table, vocab
+from geosift.session import fresh_path
+from geosift.sources.sinks import csv_sink
 
 # Months the history profiles look at by default: the four most recent months of 2025
 # that the tier-2 matcher reads.
@@ -83,10 +85,15 @@ def category_names(spark: SparkSession, d: str) -> DataFrame:
 
 
 def key_list_report(spark: SparkSession, d: str) -> DataFrame:
-    """The category lists side by side, aligned by position and padded with ""."""
+    """The category lists side by side, aligned by position and padded with "", also
+    written as UTF-8 CSV under the shared folder."""
     categories = vocab(spark, d).grouped("categories")
     names = PR.category_names(table(spark, d, "gazetteer"), categories)
-    return PR.category_report(names, [c for c, _ in categories])
+    report = PR.category_report(names, [c for c, _ in categories])
+    path = fresh_path(spark, "key_list_report")
+    csv_sink(report.orderBy("position"), path)
+    print(f"key_list_report: written to {path}")
+    return report
 
 
 def tagged_keys(spark: SparkSession, d: str) -> DataFrame:
