@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geosift.functions.text import clean_postcode, distinct_words, normalize_street, strip_ws, text_or_empty, words
+from geosift.functions.text import clean_postcode, distinct_words, normalize_street, strip_ws, words
 from geosift.functions.tokens import token_list_items
 from geosift.operators.candidates import position_by_unique
 
@@ -61,7 +61,3 @@ def noisy_name(key) -> F.Column:
 def drop_noisy_names(keys: DataFrame, key_col: str = "key") -> DataFrame:
     """Drop bare street names from a key list (rows with null keys are dropped too)."""
     return keys.where(F.col(key_col).isNotNull() & ~noisy_name(F.col(key_col)))
-
-
-def text_or_blank(c: str) -> F.Column:
-    return text_or_empty(c)

@@ -6,7 +6,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -88,10 +87,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def reuse(df: DataFrame) -> DataFrame:
-    """Keep a prepared side that one plan reads several times (token rarity, prefixes
-    and pair features all read it), in memory and spilling to disk. Lost blocks are
-    recomputed from lineage, so losing an executor costs time, not results."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)

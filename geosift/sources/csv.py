@@ -131,3 +131,10 @@ def binary_files(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFra
     df = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
     w = Window.orderBy("path")
     return df.select(F.row_number().over(w).cast("long").alias("file_id"), F.col("path").alias("file_name"), F.col("content").alias("body"))
+
+
+def csv_scan_fallback(spark: SparkSession, path: str, columns: dict[str, str], glob: str = "*.csv") -> DataFrame:
+    """Read the CSV files of a folder, each decoded as UTF-8 when valid and as
+    windows-1252 otherwise, into one table (see `csv_parse_bodies`); `file_id` numbers
+    the files in path order."""
+    return csv_parse_bodies(binary_files(spark, path, glob), columns)

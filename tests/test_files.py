@@ -172,3 +172,16 @@ def test_extract_place_name_title_cases_runs(spark):
     df = spark.createDataFrame([("no 1, 7-eleven kedai ali, kajang",), (None,), ("lot 5 tepi sungai",)], "a string")
     got = [r[0] for r in df.select(extract_place_name(F.col("a"), ["kedai"])).collect()]
     assert got == ["7-Eleven Kedai Ali", "", ""]
+
+
+def test_csv_fallback_reads_a_folder(spark):
+    # Made-up landed files: one UTF-8, one windows-1252.
+    folder = tempfile.mkdtemp(prefix="geosift-landed-")
+    with open(os.path.join(folder, "a.csv"), "wb") as fh:
+        fh.write('Address,Contact,Notes\r\n"Kedai ‘Ali’",1,\r\n'.encode("utf-8"))
+    with open(os.path.join(folder, "b.csv"), "wb") as fh:
+        fh.write('Address,Contact,Notes\r\n"Café Ria",2,x\r\n'.encode("cp1252"))
+    from geosift.sources.csv import csv_scan_fallback
+
+    rows = csv_scan_fallback(spark, folder, {"Address": "address", "Contact": "contact", "Notes": "notes"})
+    assert sorted(tuple(r) for r in rows.collect()) == [(1, 1, "Kedai ‘Ali’", "1", ""), (2, 1, "Café Ria", "2", "x")]
