@@ -1,4 +1,6 @@
-"""Worked examples: each cleaning step, quirk and matcher rule on a few hand-made rows."""
+"""Worked examples: each cleaning step, quirk and matcher rule on a few hand-made rows.
+
+Every address, key, coordinate and task row in this file is made up for the tests."""
 
 from __future__ import annotations
 
