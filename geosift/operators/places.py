@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from geosift.functions.text import as_column, extract_postcode, text_or_empty, title_runs, whole_word_pattern
 
@@ -78,7 +79,7 @@ def extract_place_name_with(df: DataFrame, text_col: str, extractor: Callable[[s
     Arrow batches; the model is loaded once per task by the callable's closure."""
     import pandas as pd
 
-    schema = df.schema.add(out, "string")
+    schema = StructType([*df.schema.fields, StructField(out, StringType())])
 
     def run(batches):
         for pdf in batches:

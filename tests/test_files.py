@@ -185,3 +185,16 @@ def test_csv_fallback_reads_a_folder(spark):
 
     rows = csv_scan_fallback(spark, folder, {"Address": "address", "Contact": "contact", "Notes": "notes"})
     assert sorted(tuple(r) for r in rows.collect()) == [(1, 1, "Kedai ‘Ali’", "1", ""), (2, 1, "Café Ria", "2", "x")]
+
+
+def _stub_model(text: str) -> str:
+    """A stand-in for an entity model: the first capitalised word, or ""."""
+    return next((w for w in text.split() if w[:1].isupper()), "")
+
+
+def test_caller_model_runs_on_executors(spark):
+    from geosift.operators.places import extract_place_name_with
+
+    df = spark.createDataFrame([(1, "no 5 Menara Ria"), (2, None), (3, "lot 1 tepi")], "row_id long, a string")
+    got = sorted(tuple(r) for r in extract_place_name_with(df, "a", _stub_model).collect())
+    assert got == [(1, "no 5 Menara Ria", "Menara"), (2, None, ""), (3, "lot 1 tepi", "")]
