@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,9 +52,19 @@ def postcode_layout(
     """Store `history` as a table bucketed and sorted by postcode, so a postcode lookup
     reads one bucket and a join on postcode needs no shuffle of this side.
 
-    Does nothing if the table already exists. Returns True when it wrote the table."""
+    Does nothing if the table already exists. If it is unknown to this session's catalog
+    but its folder already holds the stored rows (written by an earlier session), the
+    table is registered over that folder with the same bucketing and nothing is written.
+    Returns True when it wrote the table."""
     if spark.catalog.tableExists(table):
         return False
+    if _has_parquet(spark, path):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in history.schema.fields)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+            f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{path}'"
+        )
+        return False
     (
         history.write.mode("ignore")
         .option("path", path)
@@ -63,3 +74,12 @@ def postcode_layout(
         .saveAsTable(table)
     )
     return True
+
+
+def _has_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether `path` already holds Parquet data (the folder may be on any file system)."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False

@@ -197,3 +197,16 @@ def test_caller_model_runs_on_executors(spark):
     df = spark.createDataFrame([(1, "no 5 Menara Ria"), (2, None), (3, "lot 1 tepi")], "row_id long, a string")
     got = sorted(tuple(r) for r in extract_place_name_with(df, "a", _stub_model).collect())
     assert got == [(1, "no 5 Menara Ria", "Menara"), (2, None, ""), (3, "lot 1 tepi", "")]
+
+
+def test_postcode_layout_reuses_a_stored_folder(spark, small):
+    from geosift.sources.sinks import postcode_layout
+
+    history = spark.read.parquet(f"{small}/geo_history.parquet").select("ord", "address", "postcode")
+    path = os.path.join(tempfile.mkdtemp(prefix="geosift-layout-"), "store")
+    assert postcode_layout(spark, history, "layout_first", path, buckets=4) is True
+    spark.sql("DROP TABLE layout_first")
+    assert postcode_layout(spark, history, "layout_again", path, buckets=4) is False
+    assert spark.table("layout_again").count() == history.count()
+    detail = " ".join(str(r) for r in spark.sql("DESCRIBE TABLE EXTENDED layout_again").collect())
+    assert "Bucket" in detail
