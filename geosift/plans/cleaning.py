@@ -228,3 +228,29 @@ WITH cats AS (SELECT DISTINCT label AS category, term FROM match_vocab WHERE lis
 SELECT DISTINCT g.ord, c.category FROM gazetteer AS g JOIN cats AS c ON regexp_matches(lower(g.key), '\\b' || c.term || '\\b')
 WHERE g.key IS NOT NULL
 """
+
+NBSP_SCRUBBED_SQL = """
+SELECT CAST(row_id AS VARCHAR) AS row_id,
+  replace(full_address, chr(160), ' ') AS full_address,
+  replace(postcode, chr(160), ' ') AS postcode,
+  replace(batch, chr(160), ' ') AS batch,
+  CASE WHEN microsecond(received_at) % 1000000 = 0 THEN strftime(received_at, '%Y-%m-%d %H:%M:%S')
+       ELSE strftime(received_at, '%Y-%m-%d %H:%M:%S.%f') END AS received_at
+FROM geo_inputs
+"""
+
+TRAILING_POSTCODE_DROPPED_SQL = (
+    "WITH w AS (SELECT row_id, COALESCE(full_address, '') AS t, "
+    + _words_sql("COALESCE(full_address, '')")
+    + " AS ws, regexp_replace(postcode, '^[" + _WS + "]+|[" + _WS + "]+$', '', 'g') AS pc FROM geo_inputs)\n"
+    "SELECT row_id, CASE WHEN len(ws) >= 2 AND ws[len(ws)] = pc AND ws[len(ws) - 1] = pc\n"
+    "  THEN array_to_string(ws[1:len(ws) - 1], ' ') ELSE t END AS text FROM w"
+)
+
+STREET_CLEAN_SQL = (
+    "WITH s AS (SELECT row_id, lower(replace(replace(replace(replace(\n"
+    "  translate(COALESCE(full_address, ''), ',._;''{}[]\\?!*:' || chr(10), '               '),\n"
+    "  'taman', 'tmn'), 'lorong', 'lrg'), 'kampung', 'kg'), 'jalan', 'jln')) AS t FROM geo_inputs),\n"
+    "w AS (SELECT row_id, " + _words_sql("t") + " AS ws FROM s)\n"
+    "SELECT row_id, array_to_string(list_filter(ws, lambda x, i: list_position(ws, x) = i), ' ') AS text FROM w"
+)

@@ -51,6 +51,9 @@ ORACLES = {
     "classify_place": (cleaning.classify_place, cleaning.PLACE_TYPES_SQL),
     "enrich_places": (cleaning.enrich_places, cleaning.PLACE_ENRICHMENT_SQL),
     "tag_categories": (cleaning.tag_categories, cleaning.KEY_CATEGORIES_SQL),
+    "scrub_nbsp": (cleaning.scrub_nbsp, cleaning.NBSP_SCRUBBED_SQL),
+    "drop_trailing_postcode": (cleaning.drop_trailing_postcode, cleaning.TRAILING_POSTCODE_DROPPED_SQL),
+    "normalize_street": (cleaning.normalize_street, cleaning.STREET_CLEAN_SQL),
 }
 
 
