@@ -100,15 +100,19 @@ def key_summary(keys: DataFrame, key_col: str = "key") -> DataFrame:
     """One row: the commonest key, the first five duplicates joined by ", " (or "-"), the
     number of duplicated keys and all duplicates joined by "; "; no row without keys.
 
-    `all_duplicates` is one text holding every duplicated key, so it grows with the list;
-    for large lists read `duplicate_keys` instead."""
-    dups = key_counts(keys, key_col).where(F.col("count") > 1)
-    ordered = dups.agg(F.sort_array(F.collect_list(F.struct("first_ord", F.col(key_col).alias("k")))).alias("_d"))
+    One aggregate over the per-key counts gives both the top key (`max_by`, combined
+    map-side) and the duplicates. `all_duplicates` is one text holding every duplicated
+    key, so it grows with the list; for large lists read `duplicate_keys` instead."""
+    counts = key_counts(keys, key_col)
+    dup = F.when(F.col("count") > 1, F.struct("first_ord", F.col(key_col).alias("k")))
+    row = counts.agg(
+        F.max_by(F.col(key_col), F.struct(F.col("count"), -F.col("first_ord"))).alias("top_key"),
+        F.sort_array(F.collect_list(dup)).alias("_d"),
+    )
     names = F.transform("_d", lambda x: x["k"])
-    summary = ordered.select(
+    return row.where(F.col("top_key").isNotNull()).select(
+        "top_key",
         F.when(F.size(names) > 0, F.array_join(F.slice(names, 1, 5), ", ")).otherwise(F.lit("-")).alias("first_duplicates"),
         F.size(names).cast("long").alias("duplicate_count"),
         F.array_join(names, "; ").alias("all_duplicates"),
     )
-    top = most_frequent_key(keys, key_col).select(F.col("key").alias("top_key"))
-    return top.join(summary, how="inner").select("top_key", "first_duplicates", "duplicate_count", "all_duplicates")
