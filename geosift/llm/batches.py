@@ -69,3 +69,23 @@ def per_text(owner: np.ndarray, n: int, weights: np.ndarray | None = None) -> np
     ends = np.concatenate(([0], np.cumsum(weights, dtype=np.int64)))
     at = np.searchsorted(owner, np.arange(n + 1))
     return ends[at[1:]] - ends[at[:-1]]
+
+
+def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts (or binary values) one after another, and where each begins, with
+    the end as last entry. A null has none."""
+    texts = pc.fill_null(texts, b"" if pa.types.is_binary(texts.type) else "")
+    _, offsets, data = texts.buffers()
+    at = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    if data is None or at[0] == at[-1]:
+        return np.zeros(0, np.uint8), at - at[0]
+    return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
+
+
+def eights(data: np.ndarray) -> np.ndarray:
+    """For each position, the eight bytes from there as one number (zeros behind the end)."""
+    padded = np.concatenate((data, np.zeros(16, np.uint8)))
+    out = np.empty((len(data) + 7) // 8 * 8, np.uint64)
+    for shift in range(8):
+        out[shift::8] = padded[shift : shift + len(out)].view(np.uint64) if shift + len(out) <= len(padded) else 0
+    return out[: len(data)]

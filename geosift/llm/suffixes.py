@@ -37,29 +37,31 @@ class SuffixOrder:
     `symbols` holds the sequences one after another, `owner` the (ascending) sequence index
     of each symbol. `levels[k]` ranks the suffixes by their first 2**k symbols: equal ranks
     mean that those symbols are equal. With `depth`, suffixes are told apart only up to the
-    first power of two that reaches it; without, `levels[-1]` is the full suffix order."""
+    last power of two within it, and only that level is kept; without, `levels[-1]` is the full
+    suffix order. `width` is the number of symbols of the last level. With `group`
+    (ascending too, the same within a sequence), sequences of one group are compared with each
+    other; this needs a `depth`, as equal ends of two sequences stay equal."""
 
-    def __init__(self, symbols: np.ndarray, owner: np.ndarray, depth: int | None = None) -> None:
+    def __init__(self, symbols: np.ndarray, owner: np.ndarray, depth: int | None = None, group: np.ndarray | None = None) -> None:
         n = len(symbols)
         self.owner = owner
-        a, b, i = sorted_triples(owner, symbols, np.arange(n))
+        a, b, i = sorted_triples(owner if group is None else group, symbols, np.arange(n))
         rank = np.zeros(n + 1, np.int64)  # the last entry stands for "behind the end"
         new = _starts(a, b)
         rank[i] = np.flatnonzero(new)[np.cumsum(new) - 1] + 1
-        self.levels = [rank]
-        width = 1
+        self.levels, self.width = [rank], 1
         active = np.sort(i[~(new & np.append(new[1:], True))]) if n else i
-        while len(active) and (depth is None or width < depth):
-            after = np.minimum(active + width, n)
+        while len(active) and (depth is None or 2 * self.width <= depth):
+            after = np.minimum(active + self.width, n)
             inside = (after < n) & (owner[np.minimum(after, n - 1)] == owner[active])
             old, _, i = triples = sorted_triples(rank[active], np.where(inside, rank[after], 0), active)
             group, new = _starts(old), _starts(*triples[:2])
             place = np.arange(len(i))
             rank = rank.copy()
             rank[i] = old + place[new][np.cumsum(new) - 1] - place[group][np.cumsum(group) - 1]
-            self.levels.append(rank)
+            self.levels = [*self.levels, rank] if depth is None else [rank]
             active = np.sort(i[~(new & np.append(new[1:], True))])
-            width *= 2
+            self.width *= 2
 
     def order(self) -> np.ndarray:
         """Positions in suffix order (the suffix array)."""
@@ -97,6 +99,42 @@ def longest_repeats(symbols: np.ndarray, owner: np.ndarray, least: int) -> np.nd
     return out
 
 
+def smaller_before(values: np.ndarray) -> np.ndarray:
+    """For each entry, the place of the nearest smaller value before it (-1: none).
+
+    All entries jump at once: a place that is not smaller is replaced by its own answer so far,
+    which skips only values that are not smaller either."""
+    padded = np.append(values, np.iinfo(values.dtype).min)  # what place -1 reads
+    nearest = np.arange(-1, len(values) - 1)
+    todo = np.flatnonzero(padded[nearest] >= values)
+    while len(todo):
+        nearest[todo] = nearest[nearest[todo]]
+        todo = todo[padded[nearest[todo]] >= values[todo]]
+    return nearest
+
+
+def started_earlier(symbols: np.ndarray, owner: np.ndarray, group: np.ndarray, length: int) -> np.ndarray:
+    """True where the string of `length` symbols also starts at an earlier place of the group.
+
+    The longest earlier match of a suffix is with the nearest suffix, before or after it in
+    suffix order, that starts earlier. This is the longest-previous-factor array, asked only
+    whether it reaches `length`; two ranks of overlapping halves tell that."""
+    n = len(symbols)
+    out = np.zeros(n, bool)
+    suffixes = SuffixOrder(symbols, owner, length, group)
+    if n < length or 2 * suffixes.width <= length:  # else all suffixes differ before `length`
+        return out
+    rank, rest = suffixes.levels[-1], length - suffixes.width
+    whole = np.flatnonzero(owner[: n - length + 1] == owner[length - 1 :])
+    _, second, start = sorted_triples(rank[whole], rank[whole + rest], whole)
+    first = rank[start]
+    before, after = smaller_before(start), len(start) - 1 - smaller_before(start[::-1].copy())[::-1]
+    after[after == len(start)] = -1
+    for other in (before, after):
+        out[start] |= (other >= 0) & (first[other] == first) & (second[other] == second)
+    return out
+
+
 def covered(lengths: np.ndarray) -> np.ndarray:
     """True at positions inside one of the spans [p, p + lengths[p])."""
     place = np.arange(len(lengths))
