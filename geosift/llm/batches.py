@@ -89,3 +89,18 @@ def eights(data: np.ndarray) -> np.ndarray:
     for shift in range(8):
         out[shift::8] = padded[shift : shift + len(out)].view(np.uint64) if shift + len(out) <= len(padded) else 0
     return out[: len(data)]
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """A hash of unsigned 64-bit numbers."""
+    x = x * np.uint64(0x9E3779B97F4A7C15)
+    return (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def hashes(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text that depends on its bytes alone, so it is the same everywhere."""
+    data, starts = utf8(values)
+    place = np.arange(len(data)) - np.repeat(starts[:-1], np.diff(starts))
+    sums = np.append(np.uint64(0), np.cumsum(mixed((place * 256 + data + 1).astype(np.uint64))))
+    total = mixed(sums[starts[1:]] - sums[starts[:-1]])
+    return total ^ (total >> np.uint64(29))

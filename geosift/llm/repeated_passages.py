@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geosift.llm import tables
-from geosift.llm.batches import eights, steps, utf8
+from geosift.llm.batches import eights, mixed, steps, utf8
 from geosift.llm.suffixes import started_earlier
 
 #: Bytes of the strings whose smallest hash is a window's key.
@@ -39,11 +39,6 @@ COMPARED_BYTES = 2 << 20
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
-def mixed(x: np.ndarray) -> np.ndarray:
-    x = x * np.uint64(0x9E3779B97F4A7C15)
-    return (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-
-
 @cache
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number modulo 2**64 and of its inverse."""
