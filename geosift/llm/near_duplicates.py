@@ -140,7 +140,7 @@ def links(texts: DataFrame, similarity: float) -> DataFrame | None:
 
 
 def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", n_words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """`row`, `id`, `class_id` and `first` for each row of `docs`.
+    """`id`, `digest` (of the text), `class_id` and `first` for each row of `docs`.
 
     Rows are in one class if their texts are equal or connected by pairs whose word shingles have
     a Jaccard similarity of at least `similarity`. The class has its smallest id as name; `first` is
@@ -156,7 +156,18 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", n_words: i
     # Nulls come last, so a class is named after a row that has an id.
     least = F.min(F.struct(F.col("id").isNull().alias("unknown"), "id", "row")).alias("least")
     named = members.join(members.groupBy("node").agg(least), "node")
-    return named.select("row", "id", F.col("least.id").alias("class_id"), (F.col("row") == F.col("least.row")).alias("first"))
+    return named.select("id", "digest", F.col("least.id").alias("class_id"), (F.col("row") == F.col("least.row")).alias("first"))
+
+
+def without_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """One row of each class, with all its columns. All rows with a null text stay."""
+    kept = classes(docs, key, text, **options).where("first")
+    known = docs.where(F.col(text).isNotNull())
+    rows = known.select(F.struct("*").alias("row"), F.col(key).cast("long").alias("id"), F.md5(F.col(text).cast("binary")).alias("digest"))
+    chosen = kept.select(F.col("id").alias("kept_id"), F.col("digest").alias("kept_digest"))
+    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest"))
+    one = rows.join(chosen, same, "left_semi").dropDuplicates(["id", "digest"])  # rows can repeat as a whole
+    return one.select("row.*").unionByName(docs.where(F.col(text).isNull()))
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
