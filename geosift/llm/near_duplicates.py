@@ -102,7 +102,7 @@ def sketches(docs: DataFrame, key: str, text: str, n_words: int) -> DataFrame:
 def buckets(texts: DataFrame) -> DataFrame:
     """Members of all buckets with more than one: `band`, `node`, `n` (shingles) and `company`, the
     members of all the node's buckets together."""
-    members = texts.select(F.explode("bands").alias("band"), "node", F.size("shingles").alias("n"))
+    members = texts.select(F.explode("bands").alias("band"), "node", "n")
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     found = tables.stored(members.join(shared, "band"), "buckets")
     return tables.stored(found.join(found.groupBy("node").agg(F.sum("size").alias("company")), "node").drop("size"), "buckets")
@@ -115,7 +115,8 @@ def links(texts: DataFrame, similarity: float) -> DataFrame | None:
     compared with the centre. The first centre is the member with the most company, which is the
     most typical text; later ones are drawn by hash. It ends when a round finds no link."""
     members = buckets(texts)
-    sets = texts.select("node", "shingles")
+    # Few texts share a bucket. Only their shingles take part in the comparisons.
+    sets = tables.stored(texts.select("node", "shingles").join(members.select("node").distinct(), "node", "left_semi"), "shingles")
     labels = found = None
     turn = 0
     while True:
@@ -146,7 +147,7 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", n_words: i
     a Jaccard similarity of at least `similarity`. The class has its smallest id as name; `first` is
     true for one row of the class, with that id. Null texts are alone; a class without ids has the
     name null."""
-    rows = sketches(docs, key, text, n_words)
+    rows = sketches(docs, key, text, n_words).withColumn("n", F.size("shingles"))
     equal = rows.groupBy("digest").agg(F.min("row").alias("node"))
     texts = rows.join(equal.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node")
     labels = links(texts, similarity)
