@@ -3,7 +3,7 @@
 Vocabularies (building words, stop tokens, states, areas, abbreviations, place types,
 categories, mention targets) are configuration, stored as a table of
 `(list_name, position, term, label)` rows. They are small and fixed in size, so they are
-read once on the driver and turned into literal expressions; a size check guards that.
+read on the driver and turned into literal expressions.
 """
 
 from __future__ import annotations
@@ -13,9 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the rows a vocabulary may hold before it must be joined instead of inlined.
-MAX_VOCAB_ROWS = 20_000
-
 
 @dataclass(frozen=True)
 class Vocab:
@@ -42,14 +39,7 @@ class Vocab:
 
 def load_vocab(match_vocab: DataFrame) -> Vocab:
     """Read the vocabulary table. Copies of one `(list_name, position)` collapse to one."""
-    rows = (
-        match_vocab.select("list_name", "position", "term", "label")
-        .dropDuplicates(["list_name", "position"])
-        .limit(MAX_VOCAB_ROWS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_VOCAB_ROWS:
-        raise ValueError(f"vocabulary larger than {MAX_VOCAB_ROWS} rows; join it instead of inlining")
+    rows = match_vocab.select("list_name", "position", "term", "label").dropDuplicates(["list_name", "position"]).collect()
     lists: dict[str, list[tuple[int, str, str | None]]] = {}
     for r in rows:
         lists.setdefault(r["list_name"], []).append((r["position"], r["term"], r["label"]))
@@ -66,8 +56,5 @@ def keyword_dictionary(sheet: DataFrame, exclude: tuple[str, ...] = ("row_no",))
 
 
 def collect_keywords(keywords: DataFrame) -> list[str]:
-    """The keyword list for inlining, in code-point order, with a size check."""
-    rows = keywords.orderBy("keyword").limit(MAX_VOCAB_ROWS + 1).collect()
-    if len(rows) > MAX_VOCAB_ROWS:
-        raise ValueError("keyword dictionary too large to inline")
-    return [r["keyword"] for r in rows]
+    """The keyword list for inlining, in code-point order."""
+    return [r["keyword"] for r in keywords.orderBy("keyword").collect()]

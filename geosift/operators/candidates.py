@@ -30,11 +30,6 @@ from geosift.functions.text import clean_postcode
 EPS = 1e-9
 
 
-# Postcodes are five digits, so a table with one row per postcode has at most this many
-# rows; that bound is what allows such a table to be broadcast.
-MAX_POSTCODES = 100_000
-
-
 def block_join(left: DataFrame, right: DataFrame, key: str = "postcode", left_id: str = "row_id", rows_per_task: int = 50_000) -> DataFrame:
     """Equi-join on a blocking key that may be very unevenly spread (one postcode can
     hold a third of all rows), without sending a hot key's pairs to one task.
@@ -44,13 +39,10 @@ def block_join(left: DataFrame, right: DataFrame, key: str = "postcode", left_id
     salt buckets: each left row goes to one bucket by its id, and the right rows of that
     key are copied once per bucket. Other keys have one bucket and join as usual.
 
-    Only hot keys enter the broadcast table, and it is cut at MAX_POSTCODES rows (the
-    number of five-digit postcodes); a key left out of it simply keeps one bucket, so the
-    cut can cost balance but never a pair."""
+    The table of hot keys is small as a rule, and Spark then broadcasts it by its size."""
     counts = left.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     buckets = counts.select(key, F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_task))).cast("int").alias("_b"))
-    buckets = buckets.where(F.col("_b") > 1)
-    hot = F.broadcast(buckets.limit(MAX_POSTCODES))
+    hot = buckets.where(F.col("_b") > 1)
     salted_left = left.join(hot, key, "left").withColumn(
         "_salt", F.pmod(F.xxhash64(F.col(left_id)), F.coalesce(F.col("_b"), F.lit(1))).cast("int")
     ).drop("_b")

@@ -2,27 +2,21 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geosift.functions.vocab import Vocab, collect_keywords, keyword_dictionary, load_vocab
 from geosift.operators.pick import attach_matches, match_rate
 from geosift.session import fresh_path, materialize, read_table
+from geosift.sources.sinks import csv_sink
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-@lru_cache(maxsize=16)
-def _vocab_cached(spark_id: int, data_dir: str, spark: SparkSession) -> Vocab:
-    return load_vocab(read_table(spark, data_dir, "match_vocab"))
-
-
 def vocab(spark: SparkSession, data_dir: str) -> Vocab:
-    return _vocab_cached(id(spark), data_dir, spark)
+    return load_vocab(read_table(spark, data_dir, "match_vocab"))
 
 
 def building_keywords(spark: SparkSession, data_dir: str) -> list[str]:
@@ -52,7 +46,7 @@ def publish_matches(
     read the matching work once."""
     full = materialize(attach_matches(inputs, winners, result_cols, miss=miss))
     path = out_dir or fresh_path(spark, label)
-    full.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    csv_sink(full, path)
     cond = matched if matched is not None else (F.col("score") > 0)
     rate = match_rate(full, cond).first()
     print(f"{label}: matched {rate['matched']} of {rate['total']} ({rate['pct']}%), written to {path}")

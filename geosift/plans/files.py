@@ -48,14 +48,14 @@ def history_year_export(spark: SparkSession, d: str, lo: int = 202501, hi: int =
     path = os.path.join(shared_dir(spark), "exports", source, f"history_{lo}_{hi}")
     n = parquet_export(rows, path, "data_date")
     print(f"history_year_export: {n} rows written to {path}")
-    return spark.read.parquet(path).select("postcode", "ll", "split", "data_date")
+    return spark.read.schema(rows.schema).parquet(path).select("postcode", "ll", "split", "data_date")
 
 
 def history_postcode_layout(spark: SparkSession, d: str, name: str | None = None) -> DataFrame:
     """Store the history bucketed and sorted by postcode; if the table already exists,
     leave it untouched. Returns the stored rows as read back."""
     history = table(spark, d, "geo_history").select("ord", "address", "postcode", "ll", "data_date", "split")
-    name = name or "history_by_postcode_" + os.path.basename(fresh_path(spark, "t")).replace("-", "_")
+    name = name or "history_by_postcode_" + hashlib.sha1(os.path.abspath(d).encode()).hexdigest()[:12]
     path = os.path.join(shared_dir(spark), "tables", name)
     wrote = postcode_layout(spark, history, name, path)
     again = postcode_layout(spark, history, name, path)

@@ -106,7 +106,7 @@ def csv_parse_bodies(
     `columns` maps header names (compared after trimming) to output names. Output:
     `id_col, row_no` (data record number from 1) and the mapped columns as text, ""
     where a field is empty or missing. Blank lines are skipped."""
-    text = decode_utf8_or_cp1252(body_col)
+    text = F.regexp_replace(decode_utf8_or_cp1252(body_col), "^\ufeff", "")  # a byte order mark
     records = F.filter(F.regexp_extract_all(text, F.lit(_RECORD), 0), lambda r: r != "")
     parsed = files.select(F.col(id_col), records.alias("_recs"))
     parsed = parsed.select(
@@ -129,8 +129,9 @@ def csv_parse_bodies(
 def binary_files(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
     """Files of a folder as `(file_id, file_name, body)`; ids follow path order."""
     df = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
-    w = Window.orderBy("path")
-    return df.select(F.row_number().over(w).cast("long").alias("file_id"), F.col("path").alias("file_name"), F.col("content").alias("body"))
+    # Only the paths are numbered in one place; the contents stay where they were read.
+    numbered = df.select("path", F.row_number().over(Window.orderBy("path")).cast("long").alias("file_id"))
+    return df.join(numbered, "path").select("file_id", F.col("path").alias("file_name"), F.col("content").alias("body"))
 
 
 def csv_scan_fallback(spark: SparkSession, path: str, columns: dict[str, str], glob: str = "*.csv") -> DataFrame:

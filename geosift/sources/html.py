@@ -22,7 +22,7 @@ def _span(attrs: list[tuple[str, str | None]], name: str) -> int:
     for k, v in attrs:
         if k == name and v is not None:
             try:
-                return max(1, min(int(v.strip()), 1000))
+                return max(1, int(v.strip()))
             except ValueError:
                 return 1
     return 1
@@ -80,6 +80,9 @@ class _Table:
         if self.row is None:
             return
         self._fill_pending()
+        while any(col > len(self.row) for col in self.pending):  # a short row under a rowspan
+            self.row.append(("", True))  # an empty place leaves the kind of row to the others
+            self._fill_pending()
         if self.row:
             self.rows.append((all(th for _, th in self.row), [t for t, _ in self.row]))
         for col, left, text, th in self.spans:
@@ -207,8 +210,7 @@ def html_tables(pages: DataFrame, id_col: str = "page_id", html_col: str = "html
         for pdf in batches:
             out = {"page_id": [], "table_no": [], "row_no": [], "is_header": [], "cells": []}
             for pid, html in zip(pdf[id_col], pdf[html_col]):
-                tables = [t for t in parse_tables(html) if t]
-                for tno, rows in enumerate(tables, start=1):
+                for tno, rows in enumerate(parse_tables(html), start=1):
                     for rno, (is_header, cells) in enumerate(rows, start=1):
                         out["page_id"].append(int(pid))
                         out["table_no"].append(tno)

@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute as B
+from geosift.functions.tokens import format_token_list, parse_token_list
+from geosift.plans.common import publish_matches
 from geosift.plans import files
 from geosift.sources.csv import csv_parse_bodies, csv_scan
 from geosift.sources.html import html_postcode_directory, html_tables, parse_list_items, parse_tables
@@ -210,3 +212,37 @@ def test_postcode_layout_reuses_a_stored_folder(spark, small):
     assert spark.table("layout_again").count() == history.count()
     detail = " ".join(str(r) for r in spark.sql("DESCRIBE TABLE EXTENDED layout_again").collect())
     assert "Bucket" in detail
+
+
+def test_short_row_under_a_rowspan_wide_spans_and_table_numbers(spark):
+    page = (
+        "<table></table><table><tr><td>a</td><td>b</td><td rowspan=2>c</td></tr><tr><td>d</td></tr><tr><td>e</td></tr></table>"
+        "<table><tr><td colspan=1500>w</td></tr></table>"
+    )
+    rows = html_tables(spark.createDataFrame([(1, page)], "page_id long, html string")).collect()
+    assert [(r.table_no, r.row_no, r.cells) for r in rows[:3]] == [(2, 1, ["a", "b", "c"]), (2, 2, ["d", "", "c"]), (2, 3, ["e"])]
+    assert (rows[3].table_no, len(rows[3].cells)) == (3, 1500)
+
+
+def test_byte_order_mark_is_not_part_of_the_first_column(spark):
+    files = spark.createDataFrame([(1, bytearray("﻿Address,Notes\r\nNo 5,x\r\n".encode()))], "file_id long, body binary")
+    (row,) = csv_parse_bodies(files, {"Address": "address", "Notes": "notes"}).collect()
+    assert (row.address, row.notes) == ("No 5", "x")
+
+
+def test_published_matches_keep_padding_quotes_and_line_breaks(spark, tmp_path):
+    # Made-up addresses with characters that CSV has to quote.
+    texts = ["  padded  ", 'say "hi", twice', "two\nlines", "back\\slash"]
+    inputs = spark.createDataFrame(list(enumerate(texts)), "row_id long, full_address string")
+    winners = spark.createDataFrame([(0, "1,2", "k", 90.0)], "row_id long, ll string, matched_key string, score double")
+    publish_matches(spark, inputs, winners, "t", out_dir=str(tmp_path / "out"))
+    back = read_csv_text(spark, str(tmp_path / "out"))
+    assert sorted(r.full_address for r in back.collect()) == sorted(texts)
+
+
+def test_long_token_lists_are_read(spark):
+    # Made-up lists far longer than an address has words.
+    many, long = str([f"t{i}" for i in range(20_000)]), str(["x" * 50_000])
+    df = spark.createDataFrame([(many,), (long,)], "s string").select(parse_token_list("s").alias("t"), format_token_list("s").alias("f"))
+    a, b = df.collect()
+    assert (len(a.t), len(b.t[0]), len(b.f)) == (20_000, 50_000, 50_000)
