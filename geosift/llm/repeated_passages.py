@@ -117,6 +117,9 @@ def runs(rows: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in steps(batch):
+                # A row that repeats as a whole is not an earlier copy of itself.
+                once = _first_in_batch(part.column("id").to_numpy(), part.column("tag").to_numpy())
+                part = part.filter(pa.array(once))
                 data, starts = utf8(part.column("text"))
                 key, content, text, start, windows = window_runs(data, starts, length)
                 ids, tags = (part.column(c).to_numpy().astype(np.int64) for c in ("id", "tag"))
@@ -139,7 +142,9 @@ def paired(found: DataFrame) -> DataFrame:
     `runs` is 0 for a run that is covered as a whole. For others it is the number of different
     runs with the key, whose text has to be compared."""
     same = Window.partitionBy("key", "content").orderBy("id", "place")
-    numbered = found.repartition("key").withColumn("covered", (F.row_number().over(same) > 1) | (F.col("content") == COVERED))
+    known = F.col("content") == COVERED
+    numbered = found.repartition("key").withColumns({"nth": F.row_number().over(same), "covered": (F.rank().over(same) > 1) | known})
+    numbered = numbered.where("covered OR nth = 1")  # else the same run again, of a repeated row
     counted = numbered.withColumn("runs", F.sum(F.when(F.col("covered"), 0).otherwise(1)).over(Window.partitionBy("key")))
     return counted.where("covered OR runs > 1").select("id", "place", "key", F.when(F.col("covered"), 0).otherwise(F.col("runs")).alias("runs"))
 
