@@ -188,8 +188,14 @@ def compared(texts: DataFrame, unsure: DataFrame, length: int, most_runs: int) -
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        last = None
+        last = before = None
         for batch in batches:
+            if not batch.num_rows:
+                continue
+            row = np.stack([batch.column(c).to_numpy() for c in ("group", "id", "place")])
+            again = np.append(before is not None and bool((row[:, 0] == before).all()), (row[:, 1:] == row[:, :-1]).all(axis=0))
+            before = row[:, -1]
+            batch = batch.filter(pa.array(~again))  # rows that repeat as a whole bring the same runs
             alone = pc.is_null(batch.column("bytes"))
             single = batch.filter(alone)
             if single.num_rows:
