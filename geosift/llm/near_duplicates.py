@@ -6,9 +6,10 @@ texts agree in a register with a chance equal to their probability Jaccard simil
 done when no arrival can come first any more, so long texts need little more than one arrival for
 each shingle.
 
-Texts that agree in all registers of a band share a bucket. Inside a bucket not all pairs are
-compared: all members are compared with one centre, round after round with other centres, as long
-as this joins texts that were not connected."""
+Texts that agree in all registers of a band share a bucket. All members of a bucket are first
+compared with one centre, which connects the copies of one text. Only where unconnected texts
+remain do more members become centres, until each pair of them has been compared or excluded by a
+bound on its similarity. No link inside a bucket is lost."""
 
 from __future__ import annotations
 
@@ -27,6 +28,10 @@ from geosift.llm.components import components
 BANDS, ROWS = 36, 7
 #: Arrivals that are drawn at a time.
 DRAWN = 1 << 18
+#: How many times more centres a bucket has in each round than in the one before.
+GROWTH = 8
+#: 64-bit numbers in a parity map.
+PARITY_WORDS = 8
 
 
 def shingles(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,8 +77,25 @@ def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n: int
     return (first & np.uint64(0xFFFFFFFF)).reshape(n, registers)
 
 
+def parities(text: np.ndarray, shingle: np.ndarray, n: int) -> np.ndarray:
+    """For each of `n` texts a map of bits, each flipped by every shingle that falls on it.
+
+    What two texts share cancels out, so their maps differ in at most as many bits as they have
+    shingles that the other lacks (a bitmap filter for set similarity joins)."""
+    bits = np.zeros(n * PARITY_WORDS, np.uint64)
+    place = shingle.astype(np.uint64)
+    number = (place >> np.uint64(6)) % np.uint64(PARITY_WORDS)
+    np.bitwise_xor.at(bits, text * PARITY_WORDS + number.astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+    return bits.reshape(n, PARITY_WORDS)
+
+
+def number_lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Arrow lists of the given sizes from the values one after another."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values)
+
+
 def sketches(docs: DataFrame, key: str, text: str, n_words: int) -> DataFrame:
-    """`row` (a number of its own for each row), `id`, `digest`, `bands` and `shingles`.
+    """`row` (a number of its own for each row), `id`, `digest`, `bands`, `shingles` and `parity`.
 
     Texts without words have no bands. Map-only, and stored, as several steps read it."""
 
@@ -87,57 +109,79 @@ def sketches(docs: DataFrame, key: str, text: str, n_words: int) -> DataFrame:
                 for k in range(ROWS):
                     band = mixed(band ^ (first[:, :, k] << np.uint64(8))) ^ (band >> np.uint64(33))
                 sizes = np.bincount(owner, minlength=n)
-                ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
-                bands = pa.ListArray.from_arrays(np.append(0, np.cumsum(np.where(sizes > 0, BANDS, 0))).astype(np.int32), band[sizes > 0].ravel().view(np.int64))
-                sets = pa.ListArray.from_arrays(ends, shingle.astype(np.uint32).view(np.int32))
-                yield pa.RecordBatch.from_arrays([*part.select(["row", "id", "digest"]).columns, bands, sets], ["row", "id", "digest", "bands", "shingles"])
+                bands = number_lists(band[sizes > 0].ravel().view(np.int64), np.where(sizes > 0, BANDS, 0))
+                sets = number_lists(shingle.astype(np.uint32).view(np.int32), sizes)
+                parity = number_lists(parities(owner, shingle, n).ravel().view(np.int64), np.full(n, PARITY_WORDS))
+                yield pa.RecordBatch.from_arrays([*part.select(["row", "id", "digest"]).columns, bands, sets, parity], ["row", "id", "digest", "bands", "shingles", "parity"])
 
     row = F.monotonically_increasing_id()
     digest = F.coalesce(F.md5(F.col(text).cast("binary")), F.concat(F.lit("row "), row))  # a null equals no other text
     rows = docs.select(row.alias("row"), F.col(key).cast("long").alias("id"), digest.alias("digest"), F.col(text).alias("text"))
-    schema = "row long, id long, digest string, bands array<long>, shingles array<int>"
+    schema = "row long, id long, digest string, bands array<long>, shingles array<int>, parity array<long>"
     return tables.stored(rows.mapInArrow(sketch, schema), "sketches")
 
 
 def buckets(texts: DataFrame) -> DataFrame:
-    """Members of all buckets with more than one: `band`, `node`, `n` (shingles) and `company`, the
-    members of all the node's buckets together."""
+    """Members of all buckets with more than one: `band`, `size` (of the bucket), `node`, `n`
+    (shingles) and `company`, the members of all the node's buckets together."""
     members = texts.select(F.explode("bands").alias("band"), "node", "n")
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     found = tables.stored(members.join(shared, "band"), "buckets")
-    return tables.stored(found.join(found.groupBy("node").agg(F.sum("size").alias("company")), "node").drop("size"), "buckets")
+    return tables.stored(found.join(found.groupBy("node").agg(F.sum("size").alias("company")), "node"), "buckets")
+
+
+def similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Those of `pairs` (`node` and `centre`) whose shingles have the Jaccard similarity.
+
+    The parity maps exclude most others before any shingles are moved."""
+    small = sets.select("node", "parity", F.size("shingles").alias("n"))
+    mapped = pairs.join(small, "node").join(small.toDF("centre", "other_parity", "other_n"), "centre")
+    apart = sum(F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("other_parity")[k])) for k in range(PARITY_WORDS))
+    # Similar sets of a and b elements differ in at most (a + b) (1 - s) / (1 + s); the 0.001 is for rounding.
+    possible = mapped.where(apart <= (F.col("n") + F.col("other_n")) * (1 - similarity) / (1 + similarity) + 0.001)
+    shingled = sets.select("node", "shingles")
+    both = possible.select("node", "centre").join(shingled, "node").join(shingled.toDF("centre", "others"), "centre")
+    shared = F.size(F.array_intersect("shingles", "others"))
+    return both.where(shared >= similarity * (F.size("shingles") + F.size("others") - shared)).select("node", "centre")
 
 
 def links(texts: DataFrame, similarity: float) -> DataFrame | None:
-    """Component labels (`node`, `label`) of the texts that have links; null without candidates.
+    """Component labels (`node`, `label`) of the texts that have links; null without links.
 
-    In a bucket that still holds several components, members outside the centre's component are
-    compared with the centre. The first centre is the member with the most company, which is the
-    most typical text; later ones are drawn by hash. It ends when a round finds no link."""
+    The first centre of a bucket is the member with the most company, which is the most typical
+    text. Later rounds take members in the order of a hash, `GROWTH` times as many each round, and
+    compare them with all later members of other components. So a bucket is done when it is one
+    component or all its members have been centres."""
     members = buckets(texts)
     # Few texts share a bucket. Only their shingles take part in the comparisons.
-    sets = tables.stored(texts.select("node", "shingles").join(members.select("node").distinct(), "node", "left_semi"), "shingles")
+    sets = tables.stored(texts.select("node", "shingles", "parity").join(members.select("node").distinct(), "node", "left_semi"), "shingles")
+    members = members.withColumn("turn", F.shiftrightunsigned(F.xxhash64("node"), 11) * 2.0**-53)
     labels = found = None
-    turn = 0
+    rounds = 0
     while True:
         labelled = members.withColumn("label", F.col("node"))
         if labels is not None:
             labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        rank = F.col("company") if turn == 0 else F.xxhash64(F.lit(turn), "node")
-        centre = F.max(F.struct(rank.alias("rank"), F.col("node").alias("centre"), F.col("n").alias("size"), F.col("label").alias("centre_label")))
-        centres = labelled.groupBy("band").agg(centre.alias("c"), F.min("label").alias("low"), F.max("label").alias("high"))
-        centres = centres.where("low < high").select("band", "c.*")
-        near = (F.col("label") != F.col("centre_label")) & (F.least("n", "size") >= similarity * F.greatest("n", "size"))
-        pairs = labelled.join(centres, "band").where(near).select("node", "centre").distinct()
-        both = pairs.join(sets, "node").join(sets.select(F.col("node").alias("centre"), F.col("shingles").alias("others")), "centre")
-        shared = F.size(F.array_intersect("shingles", "others"))
-        similar = shared >= similarity * (F.size("shingles") + F.size("others") - shared)
-        new = tables.stored(both.where(similar).select(F.col("node").alias("a"), F.col("centre").alias("b")), "links")
-        if new.isEmpty():
+        unconnected = labelled.groupBy("band").agg(F.max("size").alias("size"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        largest = unconnected.agg(F.max("size")).first()[0]
+        done = GROWTH ** (rounds - 1) if rounds > 1 else 0  # centres that each bucket has had
+        if largest is None or done >= largest:
             return labels
-        found = new if found is None else found.unionAll(new)
-        labels = components(found)
-        turn += 1
+        if rounds == 0:
+            typical = F.max(F.struct("company", "node", "n", "label")).alias("c")
+            centres = labelled.groupBy("band").agg(typical).select("band", F.lit(-1.0).alias("turn"), "c.node", "c.n", "c.label")
+        else:
+            place = F.col("turn") * F.col("size")
+            centres = labelled.where((place >= done) & (place < GROWTH**rounds)).join(unconnected.select("band"), "band", "left_semi").select("band", "turn", "node", "n", "label")
+        centres = centres.toDF("band", "centre_turn", "centre", "centre_n", "centre_label")
+        later = F.struct("turn", "node") > F.struct(F.col("centre_turn").alias("turn"), F.col("centre").alias("node"))
+        near = F.least("n", "centre_n") >= similarity * F.greatest("n", "centre_n")
+        pairs = labelled.join(centres, "band").where((F.col("label") != F.col("centre_label")) & later & near)
+        new = tables.stored(similar(pairs.select("node", "centre").distinct(), sets, similarity).toDF("a", "b"), "links")
+        if not new.isEmpty():
+            found = new if found is None else found.unionAll(new)
+            labels = components(found)
+        rounds += 1
 
 
 def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", n_words: int = 5, similarity: float = 0.8) -> DataFrame:

@@ -70,6 +70,26 @@ def test_near_duplicates(spark):
     assert {r.id: r.class_id for r in near_duplicates.classes(docs).collect()} == dict(enumerate(label))
 
 
+def test_no_link_inside_a_bucket_is_lost(spark):
+    rng = np.random.default_rng(6)
+    bases = [rng.integers(0, 1 << 31, 60) for _ in range(12)]
+    bases += [np.append(b[:50], rng.integers(0, 1 << 31, 10)) for b in bases]  # close, but not similar
+    sets = [np.unique(np.append(rng.permutation(b)[: rng.integers(50, 61)], rng.integers(0, 1 << 31, rng.integers(0, 6)))) for b in bases for _ in range(6)]
+    label = list(range(len(sets)))
+    for _ in sets:
+        for a in range(len(sets)):
+            for b in range(a):
+                if len(np.intersect1d(sets[a], sets[b])) >= 0.8 * len(np.union1d(sets[a], sets[b])):
+                    label[a] = label[b] = min(label[a], label[b])
+    rows = []
+    for i, found in enumerate(sets):  # all in one bucket
+        parity = near_duplicates.parities(np.zeros(len(found), np.int64), found, 1)[0].view(np.int64)
+        rows.append((i, len(found), [1], found.tolist(), parity.tolist()))
+    texts = spark.createDataFrame(rows, "node long, n int, bands array<long>, shingles array<int>, parity array<long>")
+    got = {r.node: r.label for r in near_duplicates.links(texts, 0.8).collect()}
+    assert [got.get(i, i) for i in range(len(sets))] == label
+
+
 def test_leaks_by_full_alignment():
     rng = random.Random(4)
     draw = lambda n: "".join(rng.choice("abcé d") for _ in range(n))
