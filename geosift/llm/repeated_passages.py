@@ -34,8 +34,10 @@ TAG_SHIFT, START_SHIFT, MOST_WINDOWS = 39, 7, 128
 COVERED = -1
 #: Different runs of one key whose text is compared in one place. More are dealt out by window.
 MOST_RUNS = 20_000
+#: Text bytes whose windows are hashed at a time. A longer text is worked on alone.
+HASHED_BYTES = 1 << 20
 #: Bytes of run text that are put into suffix order at a time, when the keys are small.
-COMPARED_BYTES = 2 << 20
+COMPARED_BYTES = 1 << 20
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -81,7 +83,7 @@ def window_runs(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.n
     place = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     start, size = np.repeat(start, pieces) + np.repeat(size, pieces) * place, np.repeat(size, pieces)
     end = np.minimum(np.repeat(end, pieces), start + size)
-    up, down = _powers(1 << max(n, 1 << 22).bit_length())
+    up, down = _powers(1 << max(n, HASHED_BYTES).bit_length())
     sums = np.append(np.uint64(0), np.cumsum(eight * up[:n]))
     content = mixed((sums[end + length - 8] - sums[start]) * down[start] + (end - start).astype(np.uint64))
     return low[start], content, np.searchsorted(starts, start, side="right") - 1, start, end - start
@@ -116,7 +118,7 @@ def runs(rows: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in steps(batch):
+            for part in steps(batch, most=HASHED_BYTES):
                 # A row that repeats as a whole is not an earlier copy of itself.
                 once = _first_in_batch(part.column("id").to_numpy(), part.column("tag").to_numpy())
                 part = part.filter(pa.array(once))
