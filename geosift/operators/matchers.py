@@ -31,6 +31,7 @@ from geosift.functions.tokens import parse_token_list
 from geosift.operators import candidates as C
 from geosift.operators import similarity as S
 from geosift.operators.pick import best_candidate
+from geosift.session import materialize
 
 RESULT = ["row_id", "ll", "matched_key", "score"]
 
@@ -524,6 +525,9 @@ def match_tfidf(
 
 def cascade(first: DataFrame, second_inputs_fn, inputs: DataFrame) -> DataFrame:
     """Winners of `first`, then winners of the second matcher run on the inputs that
-    `first` left unmatched. `second_inputs_fn(remaining_inputs)` builds the second tier."""
+    `first` left unmatched. `second_inputs_fn(remaining_inputs)` builds the second tier.
+
+    The first tier is read twice, so it is stored once."""
+    first = materialize(first)
     rest = inputs.join(first.select("row_id"), "row_id", "left_anti")
     return first.unionByName(second_inputs_fn(rest), allowMissingColumns=True)

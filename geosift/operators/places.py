@@ -105,10 +105,12 @@ def enrich_places(df: DataFrame, col: str, rules: Sequence[tuple[str, Sequence[s
 
 
 def place_name_keywords(rules: Sequence[tuple[str, Sequence[str]]], building_words: Sequence[str]) -> list[str]:
-    """Words that mark a named place: the place-type keywords and the building words."""
+    """Words that mark a named place: the place-type keywords and the building words.
+
+    Words of the type `Street` are left out, as nearly every address names its street."""
     seen: dict[str, None] = {}
-    for _, terms in rules:
-        for t in terms:
+    for kind, terms in rules:
+        for t in terms if kind != "Street" else ():
             seen.setdefault(t, None)
     for t in building_words:
         seen.setdefault(t, None)

@@ -1,7 +1,7 @@
 """Jobs that read landed files and stored pages, or write exports and stores.
 
-Outputs go under the cluster's shared folder (`spark.checkpoint.dir`): exports that must
-replace an earlier run use a fixed path there, one-off outputs a fresh path.
+Outputs go under the cluster's shared folder (`spark.checkpoint.dir`): exports that
+replace an earlier run are new versions at a fixed path there, one-off outputs have a fresh path.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from geosift.plans.geocode import geocode_jaccard_history
 from geosift.session import fresh_path, shared_dir
 from geosift.sources.csv import csv_parse_bodies
 from geosift.sources.html import html_postcode_directory, html_tables, table_csv_lines
-from geosift.sources.sinks import csv_sink, parquet_export, postcode_layout, read_csv_text
+from geosift.sources.sinks import POSTCODE_KEY, csv_sink, parquet_export, postcode_layout, read_csv_text
 
 # Header names of the landed place files and the output columns they fill.
 PLACE_FILE_COLUMNS = {"Address": "address", "Contact": "contact", "Notes": "notes"}
@@ -46,13 +46,13 @@ def history_year_export(spark: SparkSession, d: str, lo: int = 202501, hi: int =
     rows = month_range(table(spark, d, "geo_history"), lo, hi, ("postcode", "ll", "split", "data_date"))
     source = hashlib.sha1(os.path.abspath(d).encode()).hexdigest()[:12]
     path = os.path.join(shared_dir(spark), "exports", source, f"history_{lo}_{hi}")
-    n = parquet_export(rows, path, "data_date")
-    print(f"history_year_export: {n} rows written to {path}")
-    return spark.read.schema(rows.schema).parquet(path).select("postcode", "ll", "split", "data_date")
+    n, location = parquet_export(rows, path, "data_date")
+    print(f"history_year_export: {n} rows written to {location}")
+    return spark.read.schema(rows.schema).parquet(location).select("postcode", "ll", "split", "data_date")
 
 
 def history_postcode_layout(spark: SparkSession, d: str, name: str | None = None) -> DataFrame:
-    """Store the history bucketed and sorted by postcode; if the table already exists,
+    """Store the history bucketed and sorted by cleaned postcode; if the table already exists,
     leave it untouched. Returns the stored rows as read back."""
     history = table(spark, d, "geo_history").select("ord", "address", "postcode", "ll", "data_date", "split")
     name = name or "history_by_postcode_" + hashlib.sha1(os.path.abspath(d).encode()).hexdigest()[:12]
@@ -60,7 +60,7 @@ def history_postcode_layout(spark: SparkSession, d: str, name: str | None = None
     wrote = postcode_layout(spark, history, name, path)
     again = postcode_layout(spark, history, name, path)
     print(f"history_postcode_layout: table {name} written={wrote}, second run wrote={again}")
-    return spark.table(name)
+    return spark.table(name).drop(POSTCODE_KEY)
 
 
 def csv_scan_fallback(spark: SparkSession, d: str) -> DataFrame:

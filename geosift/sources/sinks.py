@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from geosift.functions.text import clean_postcode
+from geosift.sources.versions import latest_version, new_version, publish_version
 
-def csv_sink(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """Write UTF-8 CSV with a header. Fields holding a comma, quote or line break are
+#: Column that the postcode store adds: the cleaned postcode.
+POSTCODE_KEY = "postcode_key"
+
+
+def csv_sink(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write UTF-8 CSV with a header to a new folder. Fields holding a comma, quote or line break are
     quoted with quotes doubled (RFC 4180), so `read_csv_text` gives the rows back."""
-    w = df.write.mode(mode).option("header", True).option("encoding", "UTF-8").option("escape", '"')
+    w = df.write.option("header", True).option("encoding", "UTF-8").option("escape", '"')
     w = w.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -33,53 +38,45 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return df.na.fill("")
 
 
-def parquet_export(df: DataFrame, path: str, partition_col: str = "data_date") -> int:
-    """Write `df` as Parquet with one folder per value of `partition_col`, replacing any
-    earlier export at `path`, and return the number of rows written.
+def parquet_export(df: DataFrame, path: str, partition_col: str = "data_date") -> tuple[int, str]:
+    """Write `df` as Parquet with one folder per value of `partition_col`, as the new version
+    of the export at `path`. Returns the number of rows written and the folder that holds them.
 
     The count is taken by an observation on the write itself, so the data is read once.
     No shuffle precedes the write: each task sorts its rows by month and writes one file
     per month it holds, so a large month is written by many tasks in parallel."""
     obs = Observation("export")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-    return int(obs.get["rows"])
+    location = new_version(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy(partition_col).parquet(location)
+    publish_version(df.sparkSession, path, location)
+    return int(obs.get["rows"]), location
 
 
-def postcode_layout(
-    spark: SparkSession, history: DataFrame, table: str, path: str, buckets: int = 64, key: str = "postcode"
-) -> bool:
-    """Store `history` as a table bucketed and sorted by postcode, so a postcode lookup
-    reads one bucket and a join on postcode needs no shuffle of this side.
+def postcode_layout(spark: SparkSession, history: DataFrame, table: str, path: str, buckets: int = 64) -> bool:
+    """Store `history` as a table bucketed and sorted by `postcode_key`, the cleaned postcode,
+    so `postcode_rows` reads one bucket and a join on that column needs no shuffle of this side.
 
     Does nothing if the table already exists. If it is unknown to this session's catalog
-    but its folder already holds the stored rows (written by an earlier session), the
-    table is registered over that folder with the same bucketing and nothing is written.
+    but `path` holds a complete store (written by an earlier session), the table is
+    registered over that with the same bucketing and nothing is written.
     Returns True when it wrote the table."""
     if spark.catalog.tableExists(table):
         return False
-    if _has_parquet(spark, path):
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in history.schema.fields)
+    keyed = history.withColumn(POSTCODE_KEY, clean_postcode("postcode"))
+    stored = latest_version(spark, path)
+    if stored is not None:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in keyed.schema.fields)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
-            f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{path}'"
+            f"CLUSTERED BY ({POSTCODE_KEY}) SORTED BY ({POSTCODE_KEY}) INTO {buckets} BUCKETS LOCATION '{stored}'"
         )
         return False
-    (
-        history.write.mode("ignore")
-        .option("path", path)
-        .bucketBy(buckets, key)
-        .sortBy(key)
-        .format("parquet")
-        .saveAsTable(table)
-    )
+    location = new_version(path)
+    keyed.write.option("path", location).bucketBy(buckets, POSTCODE_KEY).sortBy(POSTCODE_KEY).format("parquet").saveAsTable(table)
+    publish_version(spark, path, location)
     return True
 
 
-def _has_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether `path` already holds Parquet data (the folder may be on any file system)."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+def postcode_rows(spark: SparkSession, table: str, postcode: str) -> DataFrame:
+    """Rows of one postcode, however it was padded, from a table that `postcode_layout` stored."""
+    return spark.table(table).where(F.col(POSTCODE_KEY) == postcode).drop(POSTCODE_KEY)

@@ -16,7 +16,8 @@ from geosift.plans.common import publish_matches
 from geosift.plans import files
 from geosift.sources.csv import csv_parse_bodies, csv_scan
 from geosift.sources.html import html_postcode_directory, html_tables, parse_list_items, parse_tables
-from geosift.sources.sinks import csv_sink, read_csv_text
+from geosift.sources.sinks import csv_sink, parquet_export, postcode_layout, postcode_rows, read_csv_text
+from geosift.sources.versions import latest_version, new_version
 
 # Page fragments below are made up for the tests.
 PAGE = """<html><body>
@@ -176,6 +177,14 @@ def test_extract_place_name_title_cases_runs(spark):
     assert got == ["7-Eleven Kedai Ali", "", ""]
 
 
+def test_the_building_is_the_name_and_not_the_street(spark):
+    from geosift.operators.places import extract_place_name, place_name_keywords
+
+    keywords = place_name_keywords([("Street", ["jalan", "lot"]), ("Tower", ["menara"])], ["plaza"])
+    df = spark.createDataFrame([("No 5 Jalan Satu, Menara Ria",)], "a string")
+    assert df.select(extract_place_name("a", keywords)).first()[0] == "Menara Ria"
+
+
 def test_csv_fallback_reads_a_folder(spark):
     # Made-up landed files: one UTF-8, one windows-1252.
     folder = tempfile.mkdtemp(prefix="geosift-landed-")
@@ -202,8 +211,6 @@ def test_caller_model_runs_on_executors(spark):
 
 
 def test_postcode_layout_reuses_a_stored_folder(spark, small):
-    from geosift.sources.sinks import postcode_layout
-
     history = spark.read.parquet(f"{small}/geo_history.parquet").select("ord", "address", "postcode")
     path = os.path.join(tempfile.mkdtemp(prefix="geosift-layout-"), "store")
     assert postcode_layout(spark, history, "layout_first", path, buckets=4) is True
@@ -214,6 +221,29 @@ def test_postcode_layout_reuses_a_stored_folder(spark, small):
     assert "Bucket" in detail
 
 
+def test_a_postcode_lookup_reads_one_bucket(spark, capsys):
+    rows = [(1, " 43000 "), (2, "43000"), (3, "50000"), (4, None)]
+    path = os.path.join(tempfile.mkdtemp(prefix="geosift-lookup-"), "store")
+    postcode_layout(spark, spark.createDataFrame(rows, "ord long, postcode string"), "layout_lookup", path, buckets=4)
+    assert sorted(tuple(r) for r in postcode_rows(spark, "layout_lookup", "43000").collect()) == rows[:2]
+    # Spark shows the buckets it selects only if it does not choose the kind of scan itself.
+    choice = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+    spark.conf.set(choice, "false")
+    postcode_rows(spark, "layout_lookup", "43000").explain("formatted")
+    spark.conf.unset(choice)
+    assert "SelectedBucketsCount: 1 out of 4" in capsys.readouterr().out
+
+
+def test_a_broken_write_is_never_read(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="geosift-versions-"), "export")
+    rows = spark.createDataFrame([(1, 202501)], "ord long, data_date int")
+    _, first = parquet_export(rows, path)
+    rows.write.parquet(new_version(path))  # broke off before it was published
+    assert latest_version(spark, path) == first
+    n, second = parquet_export(rows.unionAll(rows), path)
+    assert n == 2 and latest_version(spark, path) == second != first
+
+
 def test_short_row_under_a_rowspan_wide_spans_and_table_numbers(spark):
     page = (
         "<table></table><table><tr><td>a</td><td>b</td><td rowspan=2>c</td></tr><tr><td>d</td></tr><tr><td>e</td></tr></table>"

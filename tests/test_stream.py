@@ -6,11 +6,11 @@ import os
 import tempfile
 
 from geosift.operators.tasks import task_board
-from geosift.streaming.board import start_live_latest_pool
+from geosift.streaming.board import read_board, start_live_latest_pool
 
 
 def _board(spark, path):
-    return sorted(tuple(r) for r in spark.read.parquet(path).collect())
+    return sorted(tuple(r) for r in read_board(spark, path).collect())
 
 
 def test_stream_restart_equals_batch(spark, small):
@@ -18,6 +18,7 @@ def test_stream_restart_equals_batch(spark, small):
     root = tempfile.mkdtemp(prefix="geosift-stream-")
     landing, out, ckpt = (os.path.join(root, x) for x in ("landing", "board", "ckpt"))
     first, second = log.where("ord % 2 = 0"), log.where("ord % 2 = 1")
+    assert _board(spark, out) == []
     first.write.parquet(os.path.join(landing, "part1"))
     start_live_latest_pool(spark, f"{landing}/*", out, ckpt, refresh=None).awaitTermination()
     partial = _board(spark, out)
