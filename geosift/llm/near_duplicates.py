@@ -49,7 +49,8 @@ def shingles(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray, np.
         total = total.copy()
         total[: len(same)] = np.where(same, mixed(total[: len(same)] ^ (word[k:] >> np.uint64(k))), total[: len(same)])
     whole = np.append(True, owner[1:] != owner[:-1])
-    whole[: len(owner) - n_words + 1] |= owner[n_words - 1 :] == owner[: len(owner) - n_words + 1]
+    starts = max(0, len(owner) - n_words + 1)
+    whole[:starts] |= owner[n_words - 1 :] == owner[:starts]
     key = (owner[whole] << 32) | (total[whole] >> np.uint64(32)).astype(np.int64)
     key.sort()
     new = np.flatnonzero(np.append(True, key[1:] != key[:-1]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 from geosift.llm import decontamination, licences, mixing, near_duplicates, repeated_passages, repetition, secrets, sharding, warc
@@ -54,6 +55,12 @@ def test_one_row_of_equal_texts_stays_and_null_texts_are_alone(odd):
     assert ids(kept) == expected(1, 3, None, None, 4, 5, 6, 7, 8)
 
 
+@pytest.mark.parametrize("n", range(1, 6))
+def test_a_batch_of_few_words_has_one_shingle(n):
+    text, shingle, *_ = near_duplicates.shingles(pa.array([None, words(0, n), ""]), 5)
+    assert text.tolist() == [1] and len(shingle) == 1
+
+
 def test_only_the_leaky_row_goes(spark, odd):
     benchmark = spark.createDataFrame([(9, ITEM.upper()), (10, None), (11, "short")], "item_id long, text string")
     kept = decontamination.without_leaks(odd, benchmark)
