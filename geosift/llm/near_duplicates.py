@@ -1,10 +1,11 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and exact verification.
 
-Each word shingle of a text is a Poisson process whose rate is the shingle's weight. Its arrivals
-fall on random registers, and a register keeps the shingle that arrives first (Ertl, 2020). Two
-texts agree in a register with a chance equal to their probability Jaccard similarity. A text is
-done when no arrival can come first any more, so long texts need little more than one arrival for
-each shingle.
+Each word shingle of a text is a Poisson process. Its arrivals fall on random registers, and a
+register keeps the shingle that arrives first (Ertl, 2020). Two texts agree in a register with a
+chance equal to their probability Jaccard similarity. All shingles have the same rate, however
+often a text repeats them, so this is the similarity of the shingle sets that is verified later. A
+text is done when no arrival can come first any more, so long texts need little more than one
+arrival for each shingle.
 
 Texts that agree in all registers of a band share a bucket. All members of a bucket are first
 compared with one centre, which connects the copies of one text. Only where unconnected texts
@@ -34,13 +35,13 @@ GROWTH = 8
 PARITY_WORDS = 8
 
 
-def shingles(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, hash and count of each text's different shingles, in this order.
+def shingles(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of each text's different shingles, in this order.
 
     A text with fewer than `n_words` words has one shingle, of all its words."""
     found, owner = words(texts)
     if not len(found):
-        return (np.zeros(0, np.int64),) * 3
+        return (np.zeros(0, np.int64),) * 2
     encoded = found.dictionary_encode()
     word = hashes(encoded.dictionary)[encoded.indices.to_numpy()]
     total = word
@@ -53,11 +54,11 @@ def shingles(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray, np.
     whole[:starts] |= owner[n_words - 1 :] == owner[:starts]
     key = (owner[whole] << 32) | (total[whole] >> np.uint64(32)).astype(np.int64)
     key.sort()
-    new = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-    return key[new] >> 32, key[new] & 0xFFFFFFFF, np.diff(np.append(new, len(key)))
+    key = key[np.append(True, key[1:] != key[:-1])]
+    return key >> 32, key & 0xFFFFFFFF
 
 
-def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n: int, registers: int) -> np.ndarray:
+def signatures(text: np.ndarray, shingle: np.ndarray, n: int, registers: int) -> np.ndarray:
     """The first shingle to arrive in each register, for each of `n` texts."""
     first = np.full(n * registers, np.iinfo(np.uint64).max, np.uint64)  # time above, shingle below
     time, drawn = np.zeros(len(text)), 0
@@ -66,7 +67,7 @@ def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n: int
         times = max(1, DRAWN // len(text))
         ticket = mixed((shingle[:, None] << np.uint64(24)) + np.arange(drawn, drawn + times).astype(np.uint64))
         ticket ^= ticket >> np.uint64(31)
-        wait = -np.log(((ticket >> np.uint64(24)) + np.uint64(1)) * 2.0**-40) / weight[:, None]
+        wait = -np.log(((ticket >> np.uint64(24)) + np.uint64(1)) * 2.0**-40)
         arrival = time[:, None] + np.cumsum(wait, axis=1)
         register = text[:, None] * registers + ((ticket & np.uint64(0xFFFFFF)) % np.uint64(registers)).astype(np.int64)
         packed = (arrival.astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32)) | shingle[:, None]
@@ -74,7 +75,7 @@ def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n: int
         last = (first.reshape(n, registers).max(axis=1) >> np.uint64(32)).astype(np.uint32).view(np.float32)
         time, drawn = arrival[:, -1], drawn + times
         open_ = ~(time > last[text])  # an empty register reads as not a number
-        text, shingle, weight, time = text[open_], shingle[open_], weight[open_], time[open_]
+        text, shingle, time = text[open_], shingle[open_], time[open_]
     return (first & np.uint64(0xFFFFFFFF)).reshape(n, registers)
 
 
@@ -104,8 +105,8 @@ def sketches(docs: DataFrame, key: str, text: str, n_words: int) -> DataFrame:
         for batch in batches:
             for part in steps(batch):
                 n = part.num_rows
-                owner, shingle, count = shingles(part.column("text"), n_words)
-                first = signatures(owner, shingle, 1 + np.log(count), n, BANDS * ROWS).reshape(n, BANDS, ROWS)
+                owner, shingle = shingles(part.column("text"), n_words)
+                first = signatures(owner, shingle, n, BANDS * ROWS).reshape(n, BANDS, ROWS)
                 band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (n, BANDS))
                 for k in range(ROWS):
                     band = mixed(band ^ (first[:, :, k] << np.uint64(8))) ^ (band >> np.uint64(33))

@@ -70,6 +70,15 @@ def test_near_duplicates(spark):
     assert {r.id: r.class_id for r in near_duplicates.classes(docs).collect()} == dict(enumerate(label))
 
 
+def test_near_duplicates_with_repeated_titles_of_their_own(spark):
+    rows = []
+    for i in range(60):  # pairs of similarity 0.83; all they do not share is repeated 20 times
+        body = [f"b{i // 2}-{k}" for k in range(100)]
+        rows.append((i, " ".join([f"t{i}-{k}" for k in range(6)] * 20 + body)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.id: r.class_id for r in near_duplicates.classes(docs).collect()} == {i: i // 2 * 2 for i in range(60)}
+
+
 def test_no_link_inside_a_bucket_is_lost(spark):
     rng = np.random.default_rng(6)
     bases = [rng.integers(0, 1 << 31, 60) for _ in range(12)]

@@ -57,7 +57,7 @@ def test_one_row_of_equal_texts_stays_and_null_texts_are_alone(odd):
 
 @pytest.mark.parametrize("n", range(1, 6))
 def test_a_batch_of_few_words_has_one_shingle(n):
-    text, shingle, *_ = near_duplicates.shingles(pa.array([None, words(0, n), ""]), 5)
+    text, shingle = near_duplicates.shingles(pa.array([None, words(0, n), ""]), 5)
     assert text.tolist() == [1] and len(shingle) == 1
 
 
