@@ -41,8 +41,9 @@ ARTICLE_TAGS = frozenset(("article", "main"))
 class Block:
     """A run of text between block boundaries.
 
-    `marked` is 1 inside an article, -1 inside something that surrounds one, 0 if the markup
-    does not say; the innermost mark counts. `parent` numbers the element that holds the
+    `marked` is 1 inside an article, -2 inside something that surrounds one, -1 if only a part of
+    a name says so ("with-sidebar" is often a wrapper of the article), 0 if the markup does not
+    say; the innermost mark counts. `parent` numbers the element that holds the
     block's own element."""
 
     text: str
@@ -53,19 +54,20 @@ class Block:
 
 
 def _mark(tag: str, attributes: str, outer: int) -> int:
-    if tag in ARTICLE_TAGS:
-        names = set()
-        mark = 1
-    else:
-        names = {tag} & AROUND_TAGS
-        mark = outer
-    if attributes:
-        for found in _NAMES.finditer(attributes):
-            names.update(w.lower() for w in _NAME_WORD.findall(found[1] or found[2] or found[3] or ""))
-    names &= AROUND_WORDS | AROUND_TAGS
+    mark = 1 if tag in ARTICLE_TAGS else outer
+    if tag in ("body", "html"):
+        return mark
+    telling = AROUND_WORDS | AROUND_TAGS
     if mark == 1:
-        names -= HEADING_MARKS
-    return -1 if names and tag not in ("body", "html") else mark
+        telling -= HEADING_MARKS
+    if tag in AROUND_TAGS & telling:
+        return -2
+    for found in _NAMES.finditer(attributes):
+        for name in (found[1] or found[2] or found[3] or "").split():
+            words = {w.lower() for w in _NAME_WORD.findall(name)}
+            if words & telling:
+                mark = min(mark, -1 if words - telling else -2)
+    return mark
 
 
 def blocks(page: str) -> list[Block]:

@@ -1,9 +1,10 @@
 """Main text of web pages by minimum-cut labelling of their blocks.
 
-A linear classifier says how much each block of a page looks like article text; its log-odds
-become capacities to the two terminals of a graph. Neighbouring blocks, and blocks with the same
+A linear classifier says how much each block of a page looks like article text. Its log-odds, and a
+bounded part for what the markup says, become capacities to the two terminals of a graph. Neighbouring blocks, and blocks with the same
 parent element, are tied by edges. The minimum cut then labels all blocks of the page at once:
-a short line between paragraphs stays, a long sentence among links goes.
+a short line between paragraphs stays, a long sentence among links goes. Markup can mislead, so
+text, links and neighbours together can outvote it.
 
 The classifier learns from pages whose markup names their article: blocks inside it are
 examples of content, blocks in menus, footers and the like examples of the rest."""
@@ -24,13 +25,16 @@ from geosift.llm.minimum_cut import source_side
 
 #: Capacities per unit of log-odds, as the cut works on whole numbers.
 UNIT = 1000
-#: Log-odds of a block that the markup marks as content or not. More than all edges of a block
-#: together, so marked blocks are never outvoted.
-MARKED = 12
+#: Log-odds that each mark of a block gives. Text alone can outvote a part of a name and an article
+#: tag; what surrounds an article by its whole name is outvoted by text and neighbours together.
+MARKED = {1: 2.5, 0: 0.0, -1: -1.0, -2: -5.0}
 #: Most log-odds that the text alone can give.
 TEXT_LIMIT = 4.0
 #: Edge between neighbours in page order, and between neighbours with the same parent element.
 NEXT, SIBLING = 1, 1
+#: Weights of the `features` where no markup gives examples: sentences and long text speak for an
+#: article, links and list items against it.
+USUAL = (-3.0, 4.0, -6.0, 1.5, 1.0, -1.0, 1.5)
 
 
 def features(block: Block) -> list[float]:
@@ -51,13 +55,13 @@ def fit(pages: DataFrame, html: str = "html", sample_pages: int = 2000) -> np.nd
     """Weights of the classifier, from the marked blocks of `sample_pages` pages.
 
     The sample is the pages with the smallest hashes: a fixed number whatever the size of the
-    table. If its markup marks no blocks of both kinds, the weights are 0, and pages are labelled
-    by their own marks."""
+    table. Blocks that only a part of a name marks are no examples. Without examples of both
+    kinds, the weights are the `USUAL` ones."""
     sample = pages.select(F.col(html).alias("html")).where("html IS NOT NULL").orderBy(F.xxhash64("html")).limit(sample_pages)
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marked = [b for page in batch.column(0).to_pylist() for b in blocks(page) if b.marked]
+            marked = [b for page in batch.column(0).to_pylist() for b in blocks(page) if b.marked in (1, -2)]
             # Equal rows are counted together; lengths are rounded for that.
             rows = {}
             for b in marked:
@@ -67,7 +71,7 @@ def fit(pages: DataFrame, html: str = "html", sample_pages: int = 2000) -> np.nd
 
     counted = sample.mapInArrow(sums, "row array<double>, n long").groupBy("row").agg(F.sum("n").alias("n")).orderBy("row").collect()
     if len({r["row"][-1] for r in counted}) < 2:
-        return np.zeros(len(features(Block("x", 0, 0, "p", 0))))
+        return np.array(USUAL)
     x, y = np.array([r["row"][:-1] for r in counted]), np.array([r["row"][-1] for r in counted])
     n = np.array([r["n"] for r in counted], float)
     n *= np.where(y > 0, 0.5 / n[y > 0].sum(), 0.5 / n[y == 0].sum())  # both kinds weigh the same
@@ -83,8 +87,8 @@ def main_blocks(found: list[Block], weights: np.ndarray) -> list[Block]:
     """The blocks that the minimum cut leaves on the content side, in page order."""
     leaning, edges, last = [], [], {}
     for i, block in enumerate(found):
-        odds = sum(w * x for w, x in zip(weights, features(block))) if not block.marked else 0.0
-        leaning.append(round(UNIT * (MARKED * block.marked or max(-TEXT_LIMIT, min(TEXT_LIMIT, odds)))))
+        odds = sum(w * x for w, x in zip(weights, features(block)))
+        leaning.append(round(UNIT * (MARKED[block.marked] + max(-TEXT_LIMIT, min(TEXT_LIMIT, odds)))))
         if i:
             edges.append((i - 1, i, UNIT * NEXT))
         if block.parent in last:

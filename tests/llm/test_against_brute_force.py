@@ -141,6 +141,23 @@ def test_page_without_what_surrounds_the_article():
     assert [b.text for b in found] == ["Tea & time", "One line more", "Two bold."]
 
 
+PROSE = [f"Paragraph {i} tells at some length how the old harbour was built, who paid for it, and why the town still argues about its walls." for i in range(4)]
+
+
+@pytest.mark.parametrize("wrapper", ["elementor-widget-container", "content with-sidebar"])
+def test_article_in_a_wrapper_with_a_misleading_name(wrapper):
+    page = f"""<nav><a href="/">Home</a></nav><div class="{wrapper}"><h2>The harbour</h2>{"".join(f"<p>{p}</p>" for p in PROSE)}</div><footer>Imprint</footer>"""
+    found = main_text.main_blocks(blocks(page), main_text.USUAL)
+    assert [b.text for b in found] == ["The harbour", *PROSE]
+
+
+def test_links_without_a_telling_name_inside_the_article():
+    links = "".join(f'<li><a href="/{i}">Ten cheap offers {i}</a></li>' for i in range(4))
+    page = f"<article><p>{PROSE[0]}</p><p>{PROSE[1]}</p><ul>{links}</ul><p>{PROSE[2]}</p></article>"
+    found = main_text.main_blocks(blocks(page), main_text.USUAL)
+    assert [b.text for b in found] == PROSE[:3]
+
+
 def test_archives_keep_each_large_payload_once(spark, tmp_path):
     long = "é\r\n\r\nWARC/1.1\r\n" * 200
     rows = [(1, "u 1", long), (2, "u2", long), (3, None, long), (4, "u4", "short"), (5, "u5", "short"), (6, "u6", None)]
