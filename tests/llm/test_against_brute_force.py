@@ -191,3 +191,21 @@ def test_licences_come_from_the_file_or_the_nearest_folder(spark):
     assert {r.row.path: (r.licence, r.folder) for r in found} == {
         "LICENSE": ("MIT", None), "a/LICENSE.txt": ("Apache-2.0", None), "a/b/c.py": ("Apache-2.0", "a"), "ab/c.py": ("MIT", ""), "a/d.py": ("MIT", None),
     }
+
+
+def test_wrapped_notices_and_whole_licence_files(spark):
+    full = lambda name: max((t for n, t in licences.known_texts() if n == name), key=len)
+    header = lambda start: next(t for _, t in licences.known_texts() if t.startswith(start))
+    gnu = next(t for n, t in licences.known_texts() if n == "GPL-3.0" and t.startswith("This program is free"))
+    hashed = lambda t: "".join(f"# {line}\n" for line in t.splitlines())
+    rows = [
+        ("a/LICENSE", "BSD 3-Clause License\n\n" + full("BSD-3-Clause")), ("a/x.py", "x = 1"),
+        ("b/LICENSE", full("BSD-2-Clause")), ("b/x.c", "/*\n * Tea timer\n *\n" + gnu + "\n */\nint x;"),
+        ("b/y.py", "#!/bin/python\n" + hashed(header("Licensed under the Apache License, Version 2.0 (the")) + "\nimport os"),
+        ("b/z.py", hashed(full("BSD-3-Clause")) + "\n# Boils water.\nx = 1"), ("c/COPYING", full("GPL-3.0")), ("c/x.py", "# The kettle of the house and what it is for."),
+    ]
+    found = licences.scan(spark.createDataFrame(rows, "path string, text string"), ["path"]).collect()
+    assert {r.row.path: r.licence for r in found} == {
+        "a/LICENSE": "BSD-3-Clause", "a/x.py": "BSD-3-Clause", "b/LICENSE": "BSD-2-Clause", "b/x.c": "GPL-3.0",
+        "b/y.py": "Apache-2.0", "b/z.py": "BSD-3-Clause", "c/COPYING": "GPL-3.0", "c/x.py": "GPL-3.0",
+    }
