@@ -89,21 +89,6 @@ def extract_place_name_with(df: DataFrame, text_col: str, extractor: Callable[[s
     return df.mapInPandas(run, schema)
 
 
-def enrich_places(df: DataFrame, col: str, rules: Sequence[tuple[str, Sequence[str]]], name_keywords: Sequence[str] | None = None) -> DataFrame:
-    """No-break spaces scrubbed, then place name, place type and postcode in one pass."""
-    scrubbed = scrub_nbsp(df)
-    address = text_or_empty(col)
-    extra = []
-    if name_keywords is not None:
-        extra.append(extract_place_name(address, name_keywords).alias("name"))
-    return scrubbed.select(
-        "*",
-        *extra,
-        classify_place(address, rules).alias("place_type"),
-        extract_postcode(address).alias("postcode_extracted"),
-    )
-
-
 def place_name_keywords(rules: Sequence[tuple[str, Sequence[str]]], building_words: Sequence[str]) -> list[str]:
     """Words that mark a named place: the place-type keywords and the building words.
 
@@ -124,7 +109,6 @@ __all__ = [
     "tag_categories",
     "extract_place_name",
     "extract_place_name_with",
-    "enrich_places",
     "place_name_keywords",
     "whole_word_pattern",
 ]

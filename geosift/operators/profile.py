@@ -116,3 +116,30 @@ def key_summary(keys: DataFrame, key_col: str = "key") -> DataFrame:
         F.size(names).cast("long").alias("duplicate_count"),
         F.array_join(names, "; ").alias("all_duplicates"),
     )
+
+
+#: Cells in a line of the report file, and its first line.
+REPORT_WIDTH = 10
+REPORT_HEADER = ["", "", "Building", "Education", "Mall", "Hospital", "Extra name 5", "Extra name 6", "Extra name 7", "Extra name 8"]
+#: Labels of the summary lines and the columns of `key_summary` they show.
+SUMMARY_LINES = [
+    ("Most key use", "top_key"),
+    ("Duplicate key", "first_duplicates"),
+    ("number of duplicate", "duplicate_count"),
+    ("list key duplicate", "all_duplicates"),
+]
+
+
+def report_lines(summary: DataFrame, report: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """`line` (from 1) and `cells` of the report file: a header and the summary, then from line 6 on
+    the category lists in cells 3 to 7. No lines without a summary."""
+
+    def padded(cells: list, before: int = 0):
+        texts = [F.lit("")] * before + cells
+        return F.array(*texts, *[F.lit("")] * (REPORT_WIDTH - len(texts)))
+
+    top = [padded([F.lit(t) for t in REPORT_HEADER])]
+    top += [padded([F.lit(label), F.col(c).cast("string")]) for label, c in SUMMARY_LINES]
+    head = summary.select(F.posexplode(F.array(*top)).alias("line", "cells")).select((F.col("line") + 1).alias("line"), "cells")
+    lists = report.select((F.col("position") + 1 + len(SUMMARY_LINES)).alias("line"), padded([F.col(c) for c in categories], before=2).alias("cells"))
+    return head.unionAll(lists)

@@ -138,14 +138,6 @@ def enrich_places(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
-def extract_place_name(spark: SparkSession, d: str) -> DataFrame:
-    """The first part of each input address that names a place, title-cased, else ""."""
-    v = vocab(spark, d)
-    keywords = P.place_name_keywords(v.grouped("place_types"), v.terms("building_a"))
-    inputs = table(spark, d, "geo_inputs")
-    return inputs.select("row_id", P.extract_place_name("full_address", keywords).alias("name"))
-
-
 # DuckDB statements that state what the cleaning jobs return, over the tables as views
 # under their own names. The tests compare each job with its statement. `_WS` is Unicode
 # white space as Python and Java see it.

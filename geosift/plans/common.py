@@ -29,7 +29,7 @@ def require_columns(df: DataFrame, cols: list[str]) -> None:
         raise ValueError(f"input lacks columns {missing}")
 
 
-def publish_matches(
+def write_matches(
     spark: SparkSession,
     inputs: DataFrame,
     winners: DataFrame,
@@ -40,7 +40,7 @@ def publish_matches(
     miss: dict | None = None,
 ) -> DataFrame:
     """Attach winners to every input row, write all input columns plus the results as
-    UTF-8 CSV, report the match rate, and return `row_id` and the result columns.
+    UTF-8 CSV, report the match rate, and return what was written.
 
     The attached table is checkpointed first, so writing, counting and returning it
     read the matching work once."""
@@ -50,4 +50,16 @@ def publish_matches(
     cond = matched if matched is not None else (F.col("score") > 0)
     rate = match_rate(full, cond).first()
     print(f"{label}: matched {rate['matched']} of {rate['total']} ({rate['pct']}%), written to {path}")
-    return full.select("row_id", *result_cols)
+    return full
+
+
+def publish_matches(
+    spark: SparkSession,
+    inputs: DataFrame,
+    winners: DataFrame,
+    label: str,
+    result_cols: tuple[str, ...] = ("ll", "matched_key", "score"),
+    **options,
+) -> DataFrame:
+    """As `write_matches`, but returns only `row_id` and the result columns."""
+    return write_matches(spark, inputs, winners, label, result_cols, **options).select("row_id", *result_cols)

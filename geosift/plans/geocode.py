@@ -15,7 +15,9 @@ from geosift.functions.tokens import format_token_list
 from geosift.operators import matchers as M
 from geosift.operators.filters import drop_generic_matches, matched_only
 from geosift.operators.pick import attach_matches, match_rate
-from geosift.plans.common import building_keywords, publish_matches, require_columns, table, vocab
+from geosift.plans.common import building_keywords, publish_matches, require_columns, table, vocab, write_matches
+from geosift.session import fresh_path
+from geosift.streaming.uploads import read_match_rates, start_upload_matching
 
 
 def _inputs(spark: SparkSession, d: str) -> DataFrame:
@@ -120,18 +122,32 @@ def geocode_history_tier2(spark: SparkSession, d: str) -> DataFrame:
     return publish_matches(spark, inputs, history_winners(spark, d, inputs), "geocode_history_tier2")
 
 
-def geocode_tier1_then_tier2(spark: SparkSession, d: str) -> DataFrame:
+def nodes_then_history_winners(spark: SparkSession, d: str, inputs: DataFrame) -> DataFrame:
     """Strict node match first; the history match for the rows it leaves unmatched."""
-    inputs = _inputs(spark, d)
     tier1 = matched_only(strict_node_winners(spark, d, inputs), 75)
 
     def tier2(rest: DataFrame) -> DataFrame:
         return history_winners(spark, d, rest).withColumn("source", F.lit("History"))
 
-    winners = M.cascade(tier1, tier2, inputs)
+    return M.cascade(tier1, tier2, inputs)
+
+
+def geocode_tier1_then_tier2(spark: SparkSession, d: str) -> DataFrame:
+    """One result per input from the strict node match, else from the history match."""
+    inputs = _inputs(spark, d)
+    winners = nodes_then_history_winners(spark, d, inputs)
     return attach_matches(inputs.select("row_id"), winners, ("ll", "matched_key", "score", "source"), miss={"source": ""})
 
 
+def geocode_nodes_then_history_written(spark: SparkSession, d: str) -> DataFrame:
+    """The same cascade as a published job: every input column with the results, written as CSV, and
+    the match rate reported."""
+    inputs = _inputs(spark, d)
+    require_columns(inputs, ["full_address", "postcode"])
+    winners = nodes_then_history_winners(spark, d, inputs)
+    return write_matches(spark, inputs, winners, "geocode_nodes_then_history", ("ll", "matched_key", "score", "source"), miss={"source": ""})
+
+
 def token_subset_winners(spark: SparkSession, d: str, inputs: DataFrame | None = None) -> DataFrame:
     inputs = _inputs(spark, d) if inputs is None else inputs
     return M.match_token_subset(inputs, table(spark, d, "gazetteer"))
@@ -142,18 +158,33 @@ def match_token_subset(spark: SparkSession, d: str) -> DataFrame:
     return attach_matches(_inputs(spark, d).select("row_id"), token_subset_winners(spark, d))
 
 
-def geocode_nodes_with_fallback(spark: SparkSession, d: str) -> DataFrame:
-    """Node match, token-subset gazetteer match for the misses, then one trailing
-    postcode dropped from a doubled one in the matched key; written and reported."""
-    inputs = _inputs(spark, d)
+def nodes_with_fallback_winners(spark: SparkSession, d: str, inputs: DataFrame) -> DataFrame:
+    """Node match, token-subset gazetteer match for the misses, then one trailing postcode dropped
+    from a doubled one in the matched key."""
     stop, building = _node_vocab(spark, d, strict=False)
     nodes = M.match_nodes(inputs, table(spark, d, "geo_nodes"), stop, building)
     winners = M.cascade(nodes, lambda rest: token_subset_winners(spark, d, rest), inputs)
     pc = inputs.select("row_id", clean_postcode("postcode").alias("_pc"))
-    winners = winners.join(pc, "row_id").withColumn("matched_key", drop_trailing_postcode("matched_key", "_pc")).drop("_pc")
+    return winners.join(pc, "row_id").withColumn("matched_key", drop_trailing_postcode("matched_key", "_pc")).drop("_pc")
+
+
+def geocode_nodes_with_fallback(spark: SparkSession, d: str) -> DataFrame:
+    """Node match with the token-subset match for the misses; written and reported."""
+    inputs = _inputs(spark, d)
+    winners = nodes_with_fallback_winners(spark, d, inputs)
     return publish_matches(spark, inputs, winners, "geocode_nodes_with_fallback", matched=(F.col("ll") != ""))
 
 
+def live_upload_match_rate(spark: SparkSession, d: str) -> DataFrame:
+    """Work off the uploaded addresses as a stream and return the match rate of each upload batch."""
+    path = fresh_path(spark, "upload_matches")
+    schema = _inputs(spark, d).schema
+    # A file stream watches a folder or a glob; this glob stands for the one table.
+    source = f"{d}/geo_inputs.parque[t]"
+    start_upload_matching(spark, source, schema, lambda new: nodes_with_fallback_winners(new.sparkSession, d, new), path, refresh=None).awaitTermination()
+    return read_match_rates(spark, path)
+
+
 def substring_winners(spark: SparkSession, d: str, inputs: DataFrame | None = None) -> DataFrame:
     inputs = _inputs(spark, d) if inputs is None else inputs
     return M.match_substring(inputs, table(spark, d, "gazetteer"), vocab(spark, d).pairs("abbreviations"))
@@ -189,13 +220,6 @@ def tfidf_vectors(spark: SparkSession, d: str) -> DataFrame:
     return M.tfidf_vectors(table(spark, d, "gazetteer"), vocab(spark, d).pairs("abbreviations"))
 
 
-def tfidf_matches(spark: SparkSession, d: str) -> DataFrame:
-    """Nearest gazetteer key by bigram TF-IDF cosine, one row per input."""
-    inputs = _inputs(spark, d)
-    winners = M.match_tfidf(inputs, table(spark, d, "gazetteer"), vocab(spark, d).pairs("abbreviations"))
-    return attach_matches(inputs.select("row_id"), winners)
-
-
 def geocode_tfidf(spark: SparkSession, d: str) -> DataFrame:
     """Nearest gazetteer key by bigram TF-IDF cosine; written as CSV."""
     inputs = _inputs(spark, d)

@@ -9,9 +9,8 @@ from geosift.functions.fuzzy import partial_hits_udf
 from geosift.functions.text import clean_postcode, strip_ws
 from geosift.operators import filters as FL
 from geosift.operators import profile as PR
-from geosift.operators.places import tag_categories
 from geosift.plans.common import table, vocab
-from geosift.session import fresh_path
+from geosift.session import fresh_path, materialize
 from geosift.sources.sinks import csv_sink
 
 # Months the history profiles look at by default: the four most recent months of 2025
@@ -40,6 +39,11 @@ def postcode_record_view(spark: SparkSession, d: str, postcode: str = "43000", l
     return FL.postcode_lookup(history, postcode, limit)
 
 
+def postcode_record_view_all(spark: SparkSession, d: str) -> DataFrame:
+    """All history rows of the default postcode, numbered by ord."""
+    return postcode_record_view(spark, d, limit=None)
+
+
 def month_range(spark: SparkSession, d: str, lo: int = 202501, hi: int = 202512) -> DataFrame:
     """History rows of an inclusive month range: postcode, coordinates, token list, month."""
     return FL.month_range(table(spark, d, "geo_history"), lo, hi)
@@ -96,9 +100,20 @@ def key_list_report(spark: SparkSession, d: str) -> DataFrame:
     return report
 
 
-def tagged_keys(spark: SparkSession, d: str) -> DataFrame:
-    """Gazetteer ords with each category they carry."""
-    return tag_categories(table(spark, d, "gazetteer"), vocab(spark, d).grouped("categories"))
+def key_list_file(spark: SparkSession, d: str) -> DataFrame:
+    """The key list report as one file: the summary on top, the category lists below.
+
+    The file is written by one task, line by line, from rows that were sorted by many."""
+    categories = vocab(spark, d).grouped("categories")
+    keys = table(spark, d, "gazetteer")
+    names = [c for c, _ in categories]
+    report = PR.category_report(PR.category_names(keys, categories), names)
+    lines = materialize(PR.report_lines(PR.key_summary(keys), report, names))
+    path = fresh_path(spark, "key_list_file")
+    texts = lines.orderBy("line").select(*[F.col("cells")[i].alias(f"column_{i + 1}") for i in range(PR.REPORT_WIDTH)])
+    csv_sink(texts.coalesce(1), path, header=False)
+    print(f"key_list_file: written to {path}")
+    return lines
 
 
 def building_mention_counts(spark: SparkSession, d: str, postcode: str = "43000", threshold: float = 90) -> DataFrame:

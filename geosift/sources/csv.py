@@ -3,8 +3,8 @@
 `csv_scan` reads files through Spark's own CSV reader. `csv_parse_bodies` parses file
 bodies already held in a table (one row per file, as a binary column), decoding each
 file as UTF-8 when it is valid and as windows-1252 otherwise. Both the decoding and the
-record and field splitting are native expressions; a file is parsed by one task, which
-is also how Spark's multi-line CSV reader treats a file.
+record and field splitting are native expressions, and one task parses a file. Files of any
+size are read from a folder by `csv_ranges`.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ def with_record_position(df: DataFrame, out: str) -> DataFrame:
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     pos = (F.col("_id") - F.col("_first") + F.col("_offset") + 1).cast("long")
-    return tagged.join(F.broadcast(files), "_file").select(pos.alias(out), *df.columns)
+    return tagged.join(files, "_file").select(pos.alias(out), *df.columns)
 
 
 def _cp1252_c1() -> tuple[str, str]:
@@ -66,25 +66,30 @@ def _cp1252_c1() -> tuple[str, str]:
 _C1_LATIN1, _C1_CP1252 = _cp1252_c1()
 
 
+def cp1252_text(body: Column) -> Column:
+    """Decode bytes as windows-1252."""
+    return F.translate(F.decode(body, "ISO-8859-1"), _C1_LATIN1, _C1_CP1252)
+
+
 def decode_utf8_or_cp1252(body: Column | str) -> Column:
     """Decode bytes as UTF-8 when they are valid UTF-8, else as windows-1252."""
     b = F.col(body) if isinstance(body, str) else body
     raw = b.cast("string")
-    latin = F.translate(F.decode(b, "ISO-8859-1"), _C1_LATIN1, _C1_CP1252)
-    return F.when(F.is_valid_utf8(raw), raw).otherwise(latin)
+    return F.when(F.is_valid_utf8(raw), raw).otherwise(cp1252_text(b))
 
 
-# RFC 4180 fields, written as "unrolled loops" so that long quoted fields do not make
-# the regex engine recurse per character: a quoted field ("" escapes a quote, line
-# breaks allowed) or an unquoted run without comma, quote or line break.
-_QUOTED = r'"[^"]*(?:""[^"]*)*"'
-_RECORD = rf'(?:{_QUOTED}|[^",\r\n]*)(?:,(?:{_QUOTED}|[^",\r\n]*))*'
-_FIELD = rf'(?:^|,)({_QUOTED}|[^",]*)'
+# RFC 4180 fields: a quoted field ("" escapes a quote, line breaks allowed) or an unquoted run
+# without comma, quote or line break. The loops are possessive (`*+`), so the regex engine keeps
+# no way back for each round, however long a field is.
+_QUOTED = r'"(?:[^"]|"")*+"'
+_RECORD = rf'(?:{_QUOTED}|[^",\r\n]*+)(?:,(?:{_QUOTED}|[^",\r\n]*+))*+'
+_FIELD = rf',({_QUOTED}|[^",]*+)'
 
 
 def csv_fields(record: Column) -> Column:
     """The unquoted field values of one CSV record."""
-    raw = F.regexp_extract_all(record, F.lit(_FIELD), 1)
+    # With a comma before the first field too, no match is empty and none is skipped.
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(
@@ -124,18 +129,3 @@ def csv_parse_bodies(
             value = F.translate(value, "\u00a0", " ")
         out.append(value.alias(name))
     return rows.select(*out)
-
-
-def binary_files(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
-    """Files of a folder as `(file_id, file_name, body)`; ids follow path order."""
-    df = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
-    # Only the paths are numbered in one place; the contents stay where they were read.
-    numbered = df.select("path", F.row_number().over(Window.orderBy("path")).cast("long").alias("file_id"))
-    return df.join(numbered, "path").select("file_id", F.col("path").alias("file_name"), F.col("content").alias("body"))
-
-
-def csv_scan_fallback(spark: SparkSession, path: str, columns: dict[str, str], glob: str = "*.csv") -> DataFrame:
-    """Read the CSV files of a folder, each decoded as UTF-8 when valid and as
-    windows-1252 otherwise, into one table (see `csv_parse_bodies`); `file_id` numbers
-    the files in path order."""
-    return csv_parse_bodies(binary_files(spark, path, glob), columns)

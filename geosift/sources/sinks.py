@@ -14,10 +14,10 @@ from geosift.sources.versions import latest_version, new_version, publish_versio
 POSTCODE_KEY = "postcode_key"
 
 
-def csv_sink(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write UTF-8 CSV with a header to a new folder. Fields holding a comma, quote or line break are
+def csv_sink(df: DataFrame, path: str, partition_by: Sequence[str] = (), header: bool = True) -> None:
+    """Write UTF-8 CSV, by default with a header, to a new folder. Fields holding a comma, quote or line break are
     quoted with quotes doubled (RFC 4180), so `read_csv_text` gives the rows back."""
-    w = df.write.option("header", True).option("encoding", "UTF-8").option("escape", '"')
+    w = df.write.option("header", header).option("encoding", "UTF-8").option("escape", '"')
     w = w.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -52,6 +52,12 @@ def parquet_export(df: DataFrame, path: str, partition_col: str = "data_date") -
     return int(obs.get["rows"]), location
 
 
+def read_export(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest export that `parquet_export` wrote to `path`; earlier ones count no more."""
+    location = latest_version(spark, path)
+    return None if location is None else spark.read.parquet(location)
+
+
 def postcode_layout(spark: SparkSession, history: DataFrame, table: str, path: str, buckets: int = 64) -> bool:
     """Store `history` as a table bucketed and sorted by `postcode_key`, the cleaned postcode,
     so `postcode_rows` reads one bucket and a join on that column needs no shuffle of this side.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import os
+import random
 import tempfile
 
 import pytest
@@ -15,8 +16,9 @@ from geosift.functions.tokens import format_token_list, parse_token_list
 from geosift.plans.common import publish_matches
 from geosift.plans import files
 from geosift.sources.csv import csv_parse_bodies, csv_scan
+from geosift.sources.csv_ranges import csv_records, csv_table
 from geosift.sources.html import html_postcode_directory, html_tables, parse_list_items, parse_tables
-from geosift.sources.sinks import csv_sink, parquet_export, postcode_layout, postcode_rows, read_csv_text
+from geosift.sources.sinks import csv_sink, parquet_export, postcode_layout, postcode_rows, read_csv_text, read_export
 from geosift.sources.versions import latest_version, new_version
 
 # Page fragments below are made up for the tests.
@@ -192,10 +194,8 @@ def test_csv_fallback_reads_a_folder(spark):
         fh.write('Address,Contact,Notes\r\n"Kedai ‘Ali’",1,\r\n'.encode("utf-8"))
     with open(os.path.join(folder, "b.csv"), "wb") as fh:
         fh.write('Address,Contact,Notes\r\n"Café Ria",2,x\r\n'.encode("cp1252"))
-    from geosift.sources.csv import csv_scan_fallback
-
-    rows = csv_scan_fallback(spark, folder, {"Address": "address", "Contact": "contact", "Notes": "notes"})
-    assert sorted(tuple(r) for r in rows.collect()) == [(1, 1, "Kedai ‘Ali’", "1", ""), (2, 1, "Café Ria", "2", "x")]
+    rows = csv_table(spark, folder, {"Address": "address", "Contact": "contact", "Notes": "notes"}).collect()
+    assert sorted((os.path.basename(r.file), *r[1:]) for r in rows) == [("a.csv", 1, "Kedai ‘Ali’", "1", ""), ("b.csv", 1, "Café Ria", "2", "x")]
 
 
 def test_caller_model_runs_on_executors(spark):
@@ -276,3 +276,51 @@ def test_long_token_lists_are_read(spark):
     df = spark.createDataFrame([(many,), (long,)], "s string").select(parse_token_list("s").alias("t"), format_token_list("s").alias("f"))
     a, b = df.collect()
     assert (len(a.t), len(b.t[0]), len(b.f)) == (20_000, 50_000, 50_000)
+
+
+@pytest.fixture(scope="module")
+def made_up_csv():
+    """Made-up records with every kind of separator inside quoted fields, and one very long field."""
+    rng = random.Random(6)
+    pieces = ["x", '"', "\n", "\r\n", ",", "é", " ", '""', "long text "]
+    text = io.StringIO()
+    writer = csv.writer(text, lineterminator="\r\n")
+    writer.writerow(["a", " b ", "c"])
+    for i in range(400):
+        writer.writerow(["".join(rng.choice(pieces) for _ in range(rng.randint(0, 12))) if rng.random() < 0.7 else str(i) for _ in range(3)])
+    writer.writerow(["", "\n" * 900 + '"' * 100_000, "last"])
+    return text.getvalue()
+
+
+@pytest.mark.parametrize("range_bytes", [4000, 1 << 27])
+def test_one_file_is_read_by_many_tasks_as_by_the_csv_module(spark, made_up_csv, tmp_path, range_bytes):
+    (tmp_path / "one.csv").write_bytes(made_up_csv.encode())
+    want = [r for r in csv.reader(io.StringIO(made_up_csv, newline="")) if r]
+    settings = {"spark.sql.files.maxPartitionBytes": range_bytes, "spark.sql.files.openCostInBytes": 0}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        lines = spark.read.text(str(tmp_path))
+        assert lines.rdd.getNumPartitions() > 10 or range_bytes > 4000
+        got = csv_records(spark, str(tmp_path)).orderBy("number").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert [(r.number, r.fields) for r in got] == list(enumerate(want))
+
+
+def test_bodies_with_long_quoted_and_empty_first_fields(spark, made_up_csv):
+    files_ = spark.createDataFrame([(1, bytearray(made_up_csv.encode()))], "file_id long, body binary")
+    got = csv_parse_bodies(files_, {"a": "x", "b": "y", "c": "z"}).orderBy("row_no").collect()
+    want = [r for r in csv.reader(io.StringIO(made_up_csv, newline="")) if r][1:]
+    assert [[r.x, r.y, r.z] for r in got] == want
+
+
+def test_the_newest_export_counts(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="geosift-export-"), "history")
+    rows = spark.createDataFrame([(1, 202501), (2, 202502)], "ord long, data_date int")
+    assert read_export(spark, path) is None
+    parquet_export(rows, path)
+    parquet_export(rows.where("ord = 2"), path)
+    assert [tuple(r) for r in read_export(spark, path).select("ord", "data_date").collect()] == [(2, 202502)]
