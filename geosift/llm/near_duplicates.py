@@ -8,9 +8,9 @@ text is done when no arrival can come first any more, so long texts need little
 arrival for each shingle.
 
 Texts that agree in all registers of a band share a bucket. All members of a bucket are first
-compared with one centre, which connects the copies of one text. Only where unconnected texts
-remain do more members become centres, until each pair of them has been compared or excluded by a
-bound on its similarity. No link inside a bucket is lost."""
+compared with one centre, which connects the copies of one text. Where unconnected texts remain, the
+members are dealt into blocks, and each pair of blocks is compared in one step: every pair of its
+texts is compared, or excluded by a bound on its similarity. No link inside a bucket is lost."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +30,8 @@ from geosift.llm.components import components
 BANDS, ROWS = 36, 7
 #: Arrivals that are drawn at a time.
 DRAWN = 1 << 18
-#: How many times more centres a bucket has in each round than in the one before.
-GROWTH = 8
+#: Texts in a block of a bucket, and their shingles, on average at most.
+BLOCK_TEXTS, BLOCK_SHINGLES = 1000, 1 << 19
 #: 64-bit numbers in a parity map.
 PARITY_WORDS = 8
 
@@ -147,43 +148,116 @@ def similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return both.where(shared >= similarity * (F.size("shingles") + F.size("others") - shared)).select("node", "centre")
 
 
+def dealt(members: DataFrame) -> DataFrame:
+    """Members of each bucket in numbered blocks, once for each pair of blocks that has to be compared.
+
+    Texts connected with the bucket's most typical one are not compared with each other. Their blocks
+    (`typical`) come last and are only paired with blocks of other texts. `low` and `high` number the
+    blocks of a pair, `side` says which of them the member is in (both, if they are the same)."""
+    typical = members.groupBy("band").agg(F.max_by("label", F.struct("company", "node")).alias("centre_label"))
+    known = members.join(typical, "band").withColumn("typical", F.col("label") == F.col("centre_label")).drop("centre_label")
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("n") / BLOCK_SHINGLES))
+    sizes = known.groupBy("band").pivot("typical", [False, True]).agg(blocks).toDF("band", "others", "typicals")
+    turn = F.shiftrightunsigned(F.xxhash64("node"), 1)
+    place = F.when(F.col("typical"), F.col("others") + turn % F.col("typicals")).otherwise(turn % F.col("others"))
+    placed = known.join(sizes, "band").withColumn("block", place)
+    last = F.col("others") + F.col("typicals") - 1
+    lower = placed.where("block < others").select("*", F.col("block").alias("low"), F.explode(F.sequence("block", last)).alias("high"), F.lit(0).alias("side"))
+    higher = placed.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.least(F.col("block"), F.col("others") - 1))).alias("low"), F.col("block").alias("high"), F.lit(1).alias("side"))
+    return lower.unionByName(higher.where("low <> high")).select("band", "low", "high", "side", "node", "label")
+
+
+class _Texts:
+    """The texts of a pair of blocks as arrays, with shingles renumbered from 0."""
+
+    def __init__(self, members: pa.StructArray):
+        self.label, self.side = (members.field(c).to_numpy() for c in ("label", "side"))
+        n = len(self.label)
+        self.parity = members.field("parity").flatten().to_numpy().view(np.uint64).reshape(n, PARITY_WORDS)
+        self.bands = members.field("bands").flatten().to_numpy().reshape(n, BANDS)
+        lists = members.field("shingles")
+        self.sizes = pc.list_value_length(lists).to_numpy()
+        self.starts = np.append(0, np.cumsum(self.sizes))
+        found, self.shingles = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        self.seen = np.zeros(len(found), bool)
+
+    def similar_to(self, i: int, others: np.ndarray, similarity: float) -> np.ndarray:
+        """Those of `others` whose shingles have the Jaccard similarity with text `i`."""
+        sizes = self.sizes[others]
+        mine = self.shingles[self.starts[i] : self.starts[i + 1]]
+        self.seen[mine] = True
+        ends = np.cumsum(sizes)
+        theirs = np.arange(ends[-1]) + np.repeat(self.starts[others] - ends + sizes, sizes)
+        shared = np.add.reduceat(self.seen[self.shingles[theirs]], ends - sizes, dtype=np.int64)
+        self.seen[mine] = False
+        return others[shared >= similarity * (len(mine) + sizes - shared)]
+
+
+def block_links(texts: _Texts, band: int, same: bool, similarity: float) -> list[tuple[int, int]]:
+    """Links that connect the labels of all similar texts of two blocks; no more than there are labels.
+
+    Two texts are compared in the first band that they share, and not at all once they are connected."""
+    labels, group = np.unique(texts.label, return_inverse=True)
+    found = []
+    left = np.arange(len(group)) if same else np.flatnonzero(texts.side == 0)
+    right = np.arange(len(group)) if same else np.flatnonzero(texts.side == 1)
+    for i in left:
+        n, sizes = texts.sizes[i], texts.sizes[right]
+        possible = (group[right] != group[i]) & (np.minimum(n, sizes) >= similarity * np.maximum(n, sizes))
+        if same:
+            possible &= right > i
+        others = right[possible]
+        apart = np.bitwise_count(texts.parity[others] ^ texts.parity[i]).sum(axis=1)
+        # Similar sets of a and b elements differ in at most (a + b) (1 - s) / (1 + s); the 0.001 is for rounding.
+        others = others[apart <= (n + texts.sizes[others]) * (1 - similarity) / (1 + similarity) + 0.001]
+        if len(others):
+            others = others[texts.bands[i][(texts.bands[others] == texts.bands[i]).argmax(axis=1)] == band]
+        if not len(others):
+            continue
+        for j in texts.similar_to(i, others, similarity):
+            if group[i] != group[j]:
+                found.append((int(texts.label[i]), int(texts.label[j])))
+                group[group == group[j]] = group[i]
+    return found
+
+
+def compared(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """`a` and `b`: links between the labels of all similar `members` of the same bucket."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for i in range(batch.num_rows):
+                low, high = batch.column("low")[i].as_py(), batch.column("high")[i].as_py()
+                texts = _Texts(batch.column("texts").slice(i, 1).flatten())
+                found += block_links(texts, batch.column("band")[i].as_py(), low == high, similarity)
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    full = dealt(members).join(sets, "node")
+    texts = F.collect_list(F.struct("label", "side", "parity", "bands", "shingles")).alias("texts")
+    return full.groupBy("band", "low", "high").agg(texts).mapInArrow(run, "a long, b long").distinct()
+
+
 def links(texts: DataFrame, similarity: float) -> DataFrame | None:
-    """Component labels (`node`, `label`) of the texts that have links; null without links.
+    """Component labels (`node`, `label`) of the texts that share a bucket; null if none do.
 
-    The first centre of a bucket is the member with the most company, which is the most typical
-    text. Later rounds take members in the order of a hash, `GROWTH` times as many each round, and
-    compare them with all later members of other components. So a bucket is done when it is one
-    component or all its members have been centres."""
+    The centre of a bucket is the member with the most company, which is the most typical text."""
     members = buckets(texts)
+    if members.isEmpty():
+        return None
     # Few texts share a bucket. Only their shingles take part in the comparisons.
-    sets = tables.stored(texts.select("node", "shingles", "parity").join(members.select("node").distinct(), "node", "left_semi"), "shingles")
-    members = members.withColumn("turn", F.shiftrightunsigned(F.xxhash64("node"), 11) * 2.0**-53)
-    labels = found = None
-    rounds = 0
-    while True:
-        labelled = members.withColumn("label", F.col("node"))
-        if labels is not None:
-            labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        unconnected = labelled.groupBy("band").agg(F.max("size").alias("size"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        largest = unconnected.agg(F.max("size")).first()[0]
-        done = GROWTH ** (rounds - 1) if rounds > 1 else 0  # centres that each bucket has had
-        if largest is None or done >= largest:
-            return labels
-        if rounds == 0:
-            typical = F.max(F.struct("company", "node", "n", "label")).alias("c")
-            centres = labelled.groupBy("band").agg(typical).select("band", F.lit(-1.0).alias("turn"), "c.node", "c.n", "c.label")
-        else:
-            place = F.col("turn") * F.col("size")
-            centres = labelled.where((place >= done) & (place < GROWTH**rounds)).join(unconnected.select("band"), "band", "left_semi").select("band", "turn", "node", "n", "label")
-        centres = centres.toDF("band", "centre_turn", "centre", "centre_n", "centre_label")
-        later = F.struct("turn", "node") > F.struct(F.col("centre_turn").alias("turn"), F.col("centre").alias("node"))
-        near = F.least("n", "centre_n") >= similarity * F.greatest("n", "centre_n")
-        pairs = labelled.join(centres, "band").where((F.col("label") != F.col("centre_label")) & later & near)
-        new = tables.stored(similar(pairs.select("node", "centre").distinct(), sets, similarity).toDF("a", "b"), "links")
-        if not new.isEmpty():
-            found = new if found is None else found.unionAll(new)
-            labels = components(found)
-        rounds += 1
+    sets = tables.stored(texts.select("node", "shingles", "parity", "bands").join(members.select("node").distinct(), "node", "left_semi"), "shingles")
+    centres = members.groupBy("band").agg(F.max(F.struct("company", "node", "n")).alias("c")).select("band", F.col("c.node").alias("centre"), F.col("c.n").alias("centre_n"))
+    near = F.least("n", "centre_n") >= similarity * F.greatest("n", "centre_n")
+    pairs = members.join(centres, "band").where((F.col("node") != F.col("centre")) & near).select("node", "centre").distinct()
+    labels = components(tables.stored(similar(pairs, sets, similarity).toDF("a", "b"), "links"))
+    labelled = tables.stored(members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")), "labels")
+
+    unconnected = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    rest = labelled.join(unconnected.select("band"), "band", "left_semi")
+    more = components(tables.stored(compared(rest, sets, similarity), "links")).toDF("label", "joined")
+    nodes = labelled.select("node", "label").distinct()
+    return nodes.join(more, "label", "left").select("node", F.coalesce("joined", "label").alias("label"))
 
 
 def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", n_words: int = 5, similarity: float = 0.8) -> DataFrame:
