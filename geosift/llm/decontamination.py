@@ -3,12 +3,15 @@
 By the q-gram lemma, a text with at most k edits to an item of n bytes still shares
 n + 1 - q * (k + 1) of its q-grams, all of them on k + 1 neighbouring diagonals (place in the
 text minus place in the item). Shared q-grams are counted in overlapping diagonal bands; bands
-that reach this number are verified by an alignment restricted to the band."""
+that reach this number are verified by an alignment restricted to the band.
+
+An item too short for that must occur exactly, as whole words; one automaton finds all of these."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +64,40 @@ class Items:
         entry = np.repeat(self.first[found] - np.cumsum(times) + times, times) + np.arange(times.sum())
         return np.repeat(at, times), self.owner[entry], self.place[entry]
 
+    def leaks(self, texts: pa.Array) -> list[list[tuple[int, int]]]:
+        return leaks(texts, self)
+
+
+class ShortItems:
+    """A block of short benchmark items in an automaton that finds all of them in one pass."""
+
+    def __init__(self, ids: list[int], texts: list[str]) -> None:
+        self.automaton = ahocorasick.Automaton()
+        for number, text in zip(ids, texts):
+            folded = FOLDED[utf8(pa.array([text], pa.string()))[0]].tobytes().decode("latin-1")
+            self.automaton.add_word(folded, (len(folded), [*self.automaton.get(folded, (0, []))[1], number]))
+        self.automaton.make_automaton()
+
+    def leaks(self, texts: pa.Array) -> list[list[tuple[int, int]]]:
+        """For each text, the short items that occur in it as whole words, without edits.
+
+        Letters, digits and all characters outside ASCII make up words."""
+        raw, starts = utf8(texts)
+        folded = FOLDED[raw].tobytes().decode("latin-1")  # one character for each byte
+        out = []
+        for start, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
+            found = set()
+            for last, (length, numbers) in self.automaton.iter(folded, start, end):
+                sides = (last - length, last - length + 1), (last + 1, last)
+                if all(not (start <= outer < end and _in_word(folded[outer]) and _in_word(folded[inner])) for outer, inner in sides):
+                    found.update(numbers)
+            out.append([(number, 0) for number in sorted(found)])
+        return out
+
+
+def _in_word(letter: str) -> bool:
+    return letter > "\x7f" or letter.isalnum()
+
 
 def band_edits(items: Items, data: np.ndarray, starts: np.ndarray, text: np.ndarray, item: np.ndarray, low: np.ndarray, width: int) -> np.ndarray:
     """Least edits between each item and a part of its text, over alignments on the diagonals
@@ -126,19 +163,21 @@ def leaks(texts: pa.Array, items: Items) -> list[list[tuple[int, int]]]:
     return out
 
 
-def item_blocks(benchmark: DataFrame, key: str, text: str, least_bytes: int, edit_rate: float, block_bytes: int) -> Iterator[Items]:
+def item_blocks(benchmark: DataFrame, key: str, text: str, least_bytes: int, edit_rate: float, block_bytes: int) -> Iterator[Items | ShortItems]:
     """The benchmark in blocks of bounded size, which are small enough to send to each executor."""
-    ids, texts, size = [], [], 0
-    rows = benchmark.select(F.col(key).cast("long"), F.trim(F.col(text))).where(F.octet_length(F.trim(F.col(text))) >= least_bytes)
-    for number, item in rows.toLocalIterator():
-        ids.append(number)
-        texts.append(item)
-        size += len(item)
-        if size >= block_bytes:
-            yield Items(ids, texts, edit_rate)
-            ids, texts, size = [], [], 0
-    if ids:
-        yield Items(ids, texts, edit_rate)
+    trimmed = F.trim(F.col(text))
+    short = F.octet_length(trimmed) < least_bytes
+    for kind, make in ((~short, lambda *block: Items(*block, edit_rate)), (short, ShortItems)):
+        ids, texts, size = [], [], 0
+        for number, item in benchmark.select(F.col(key).cast("long"), trimmed).where(kind & (trimmed != "")).toLocalIterator():
+            ids.append(number)
+            texts.append(item)
+            size += len(item)
+            if size >= block_bytes:
+                yield make(ids, texts)
+                ids, texts, size = [], [], 0
+        if ids:
+            yield make(ids, texts)
 
 
 def searched(
@@ -154,7 +193,7 @@ def searched(
     """Rows of `row` (all columns), `text` and `leaks` (item and edits) for all rows of `docs`.
 
     An item counts if it occurs whole with edits of at most `edit_rate` of its bytes. Items of
-    fewer than `least_bytes` bytes are too short to be told from chance and are not searched.
+    fewer than `least_bytes` bytes must occur without edits, as whole words. Empty ones count never.
     Null and empty texts have no leaks; repeated rows each have theirs. The documents are read
     once, in place, and are searched for one block of the benchmark after another."""
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), F.array().cast(LEAKS).alias("leaks"))
@@ -167,7 +206,7 @@ def _search(rows: DataFrame, block) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in steps(batch):
-                found = leaks(part.column("text"), block.value)
+                found = block.value.leaks(part.column("text"))
                 before = part.column("leaks").to_pylist()
                 every = [a + [{"item_id": i, "edits": b} for i, b in f] for a, f in zip(before, found)]
                 yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(every, part.schema.field("leaks").type)], ["row", "text", "leaks"])

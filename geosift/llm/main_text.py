@@ -35,6 +35,9 @@ NEXT, SIBLING = 1, 1
 #: Weights of the `features` where no markup gives examples: sentences and long text speak for an
 #: article, links and list items against it.
 USUAL = (-3.0, 4.0, -6.0, 1.5, 1.0, -1.0, 1.5)
+#: How strongly the fitted weights are held to the usual ones. Pages of one site share a template,
+#: which says little about other pages.
+HOLD = 0.5
 
 
 def features(block: Block) -> list[float]:
@@ -54,10 +57,12 @@ def features(block: Block) -> list[float]:
 def fit(pages: DataFrame, html: str = "html", sample_pages: int = 2000) -> np.ndarray:
     """Weights of the classifier, from the marked blocks of `sample_pages` pages.
 
-    The sample is the pages with the smallest hashes: a fixed number whatever the size of the
-    table. Blocks that only a part of a name marks are no examples. Without examples of both
-    kinds, the weights are the `USUAL` ones."""
-    sample = pages.select(F.col(html).alias("html")).where("html IS NOT NULL").orderBy(F.xxhash64("html")).limit(sample_pages)
+    The sample is the different pages with the smallest hashes: a fixed number whatever the size of
+    the table. Only hashes are sorted for it. Blocks that only a part of a name marks are no examples.
+    Without examples of both kinds, the weights are the `USUAL` ones."""
+    hashed = pages.select(F.col(html).alias("html"), F.xxhash64(html).alias("hash")).where("html IS NOT NULL")
+    last = hashed.select("hash").distinct().orderBy("hash").limit(sample_pages).agg(F.max("hash")).first()[0]
+    sample = hashed.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]).select("html")
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,11 +80,11 @@ def fit(pages: DataFrame, html: str = "html", sample_pages: int = 2000) -> np.nd
     x, y = np.array([r["row"][:-1] for r in counted]), np.array([r["row"][-1] for r in counted])
     n = np.array([r["n"] for r in counted], float)
     n *= np.where(y > 0, 0.5 / n[y > 0].sum(), 0.5 / n[y == 0].sum())  # both kinds weigh the same
-    weights = np.zeros(x.shape[1])
-    for _ in range(25):  # Newton steps of a logistic regression with a small penalty
+    weights = np.array(USUAL)
+    for _ in range(25):  # Newton steps of a logistic regression with a penalty for leaving the usual weights
         p = 1 / (1 + np.exp(-x @ weights))
-        gradient = x.T @ (n * (p - y)) + 1e-3 * weights
-        weights -= np.linalg.solve((x * (n * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(len(weights)), gradient)
+        gradient = x.T @ (n * (p - y)) + HOLD * (weights - USUAL)
+        weights -= np.linalg.solve((x * (n * p * (1 - p))[:, None]).T @ x + HOLD * np.eye(len(weights)), gradient)
     return weights
 
 

@@ -14,6 +14,8 @@ from geosift.llm import decontamination, licences, main_text, mixing, near_dupli
 from geosift.llm.html_blocks import blocks
 from geosift.llm.minimum_cut import source_side
 
+from conftest import data_dir
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -144,20 +146,41 @@ def test_page_without_what_surrounds_the_article():
 PROSE = [f"Paragraph {i} tells at some length how the old harbour was built, who paid for it, and why the town still argues about its walls." for i in range(4)]
 
 
-@pytest.mark.parametrize("wrapper", ["elementor-widget-container", "content with-sidebar"])
-def test_article_in_a_wrapper_with_a_misleading_name(wrapper):
-    page = f"""<nav><a href="/">Home</a></nav><div class="{wrapper}"><h2>The harbour</h2>{"".join(f"<p>{p}</p>" for p in PROSE)}</div><footer>Imprint</footer>"""
-    found = main_text.main_blocks(blocks(page), main_text.USUAL)
+@pytest.fixture(scope="module")
+def fitted(spark):
+    """Weights as a job gets them: fitted on stored pages that share one template."""
+    return main_text.fit(spark.read.parquet(data_dir("sf0.01") + "/pages.parquet"))
+
+
+@pytest.fixture(params=["usual", "fitted"])
+def weights(request):
+    return main_text.USUAL if request.param == "usual" else request.getfixturevalue("fitted")
+
+
+@pytest.mark.parametrize("element", ["p", "div"])
+@pytest.mark.parametrize("wrapper", ["story", "elementor-widget-container", "content with-sidebar"])
+def test_article_in_a_wrapper_with_a_misleading_name(weights, wrapper, element):
+    text = "".join(f"<{element}>{p}</{element}>" for p in PROSE)
+    page = f"""<nav><a href="/">Home</a></nav><div class="{wrapper}"><h2>The harbour</h2>{text}</div><footer>Imprint</footer>"""
+    found = main_text.main_blocks(blocks(page), weights)
     assert [b.text for b in found] == ["The harbour", *PROSE]
 
 
-def test_links_without_a_telling_name_inside_the_article():
+def test_links_without_a_telling_name_inside_the_article(weights):
     links = "".join(f'<li><a href="/{i}">Ten cheap offers {i}</a></li>' for i in range(4))
     page = f"<article><p>{PROSE[0]}</p><p>{PROSE[1]}</p><ul>{links}</ul><p>{PROSE[2]}</p></article>"
-    found = main_text.main_blocks(blocks(page), main_text.USUAL)
+    found = main_text.main_blocks(blocks(page), weights)
     assert [b.text for b in found] == PROSE[:3]
 
 
+def test_short_items_leak_only_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(1, "Who built it?"), (2, "art"), (3, " "), (4, None), (5, "ART")], "item_id long, text string")
+    texts = ["So, who\tbuilt IT?", "who built its walls", "smart part", "an art.", "art", "éart", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.row.doc_id: [leak.item_id for leak in r.leaks] for r in decontamination.searched(docs, benchmark).collect()}
+    assert found == {0: [1], 1: [], 2: [], 3: [2, 5], 4: [2, 5], 5: [], 6: [], 7: []}
+
+
 def test_archives_keep_each_large_payload_once(spark, tmp_path):
     long = "é\r\n\r\nWARC/1.1\r\n" * 200
     rows = [(1, "u 1", long), (2, "u2", long), (3, None, long), (4, "u4", "short"), (5, "u5", "short"), (6, "u6", None)]
