@@ -8,9 +8,9 @@ text is done when no arrival can come first any more, so long texts need little
 arrival for each shingle.
 
 Texts that agree in all registers of a band share a bucket. All members of a bucket are first
-compared with one centre, which connects the copies of one text. Only where unconnected texts
-remain do more members become centres, until each pair of them has been compared or excluded by a
-bound on its similarity. No link inside a bucket is lost."""
+compared with a few centres, which connects the copies of one text. Where unconnected texts remain,
+an exact filter on their rare shingles finds all pairs that can still be similar. No link inside a
+bucket is lost."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geosift.llm import tables
@@ -29,10 +29,12 @@ from geosift.llm.components import components
 BANDS, ROWS = 36, 7
 #: Arrivals that are drawn at a time.
 DRAWN = 1 << 18
-#: How many times more centres a bucket has in each round than in the one before.
-GROWTH = 8
+#: Members that a bucket's other members are compared with before the rest is compared in full.
+CENTRES = 8
 #: 64-bit numbers in a parity map.
 PARITY_WORDS = 8
+#: What a comparison needs to know of a text.
+TEXT = ("node", "n", "label", "parity")
 
 
 def shingles(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,65 +127,96 @@ def sketches(docs: DataFrame, key: str, text: str, n_words: int) -> DataFrame:
 
 def buckets(texts: DataFrame) -> DataFrame:
     """Members of all buckets with more than one: `band`, `size` (of the bucket), `node`, `n`
-    (shingles) and `company`, the members of all the node's buckets together."""
+    (shingles), `parity` and `company`, the members of all the node's buckets together."""
     members = texts.select(F.explode("bands").alias("band"), "node", "n")
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     found = tables.stored(members.join(shared, "band"), "buckets")
-    return tables.stored(found.join(found.groupBy("node").agg(F.sum("size").alias("company")), "node"), "buckets")
+    company = found.groupBy("node").agg(F.sum("size").alias("company"))
+    return tables.stored(found.join(company.join(texts.select("node", "parity"), "node"), "node"), "buckets")
 
 
-def similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Those of `pairs` (`node` and `centre`) whose shingles have the Jaccard similarity.
+def possible(similarity: float) -> Column:
+    """Whether two texts of different components can have the similarity, by their sizes and parity maps.
 
-    The parity maps exclude most others before any shingles are moved."""
-    small = sets.select("node", "parity", F.size("shingles").alias("n"))
-    mapped = pairs.join(small, "node").join(small.toDF("centre", "other_parity", "other_n"), "centre")
+    The columns of the second text are named `other_...`. Similar sets of a and b elements differ in
+    at most (a + b) (1 - s) / (1 + s) of them; the 0.001 is for rounding."""
     apart = sum(F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("other_parity")[k])) for k in range(PARITY_WORDS))
-    # Similar sets of a and b elements differ in at most (a + b) (1 - s) / (1 + s); the 0.001 is for rounding.
-    possible = mapped.where(apart <= (F.col("n") + F.col("other_n")) * (1 - similarity) / (1 + similarity) + 0.001)
-    shingled = sets.select("node", "shingles")
-    both = possible.select("node", "centre").join(shingled, "node").join(shingled.toDF("centre", "others"), "centre")
+    near = F.least("n", "other_n") >= similarity * F.greatest("n", "other_n")
+    return (F.col("label") != F.col("other_label")) & near & (apart <= (F.col("n") + F.col("other_n")) * (1 - similarity) / (1 + similarity) + 0.001)
+
+
+def others(texts: DataFrame, *keys: str) -> DataFrame:
+    """`texts` as the second side of a comparison."""
+    return texts.select(*keys, *[F.col(c).alias(f"other_{c}") for c in TEXT])
+
+
+def pairs_with_centres(members: DataFrame, centres: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of a bucket's members with its centres that can be similar."""
+    return members.join(others(centres, "band"), "band").where(possible(similarity)).select("node", "other_node")
+
+
+def pairs_by_rare_shingles(texts: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of different components that can be similar, by a prefix filter.
+
+    A similar text shares at least `similarity` of a text's shingles. So if the shingles of both
+    are put in one order, the first that they share is among the first `1 - similarity` of each. In the
+    order from rare to frequent, texts made from one template meet only if their own parts are
+    that small. Where many of one component hold a shingle, only the others look for partners."""
+    held = texts.select("node").join(sets, "node").select("node", F.explode("shingles").alias("shingle"))
+    known = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    common = held.join(known, "shingle").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
+    # Shingles that no other text has come first in the order, and lead to no partner.
+    first = F.size("common") - F.ceil(F.col("n") * similarity - 1e-6).cast("int") + 1
+    reach = texts.join(common, "node").where(first > 0)
+    keys = reach.select("node", "label", F.explode(F.slice("common", 1, first)).alias("key")).select("node", "label", "key.shingle")
+    keys = tables.stored(keys, "rare-shingles")
+    counts = keys.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("texts"))
+    mixed_keys = counts.groupBy("shingle").agg(F.max(F.struct("texts", "label"))["label"].alias("main"), F.count(F.lit(1)).alias("labels")).where("labels > 1")
+    entries = keys.drop("label").join(mixed_keys.drop("labels"), "shingle").join(texts, "node")
+    once = (F.col("other_label") == F.col("main")) | (F.col("node") < F.col("other_node"))
+    seeking = entries.where("label <> main")
+    return seeking.join(others(entries, "shingle"), "shingle").where(possible(similarity) & once).select("node", "other_node")
+
+
+def similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Those of `pairs` whose shingles have the Jaccard similarity, as `a` and `b`."""
+    both = pairs.distinct().join(sets, "node").join(sets.toDF("other_node", "others"), "other_node")
     shared = F.size(F.array_intersect("shingles", "others"))
-    return both.where(shared >= similarity * (F.size("shingles") + F.size("others") - shared)).select("node", "centre")
+    found = both.where(shared >= similarity * (F.size("shingles") + F.size("others") - shared))
+    return found.select(F.col("node").alias("a"), F.col("other_node").alias("b"))
 
 
 def links(texts: DataFrame, similarity: float) -> DataFrame | None:
     """Component labels (`node`, `label`) of the texts that have links; null without links.
 
-    The first centre of a bucket is the member with the most company, which is the most typical
-    text. Later rounds take members in the order of a hash, `GROWTH` times as many each round, and
-    compare them with all later members of other components. So a bucket is done when it is one
-    component or all its members have been centres."""
+    All members of a bucket are compared with one centre, the member with the most company, which is
+    the most typical text. Buckets that are not one component then get about `CENTRES` more
+    centres. What is still unconnected after that is compared in full by its rare shingles."""
     members = buckets(texts)
     # Few texts share a bucket. Only their shingles take part in the comparisons.
-    sets = tables.stored(texts.select("node", "shingles", "parity").join(members.select("node").distinct(), "node", "left_semi"), "shingles")
-    members = members.withColumn("turn", F.shiftrightunsigned(F.xxhash64("node"), 11) * 2.0**-53)
-    labels = found = None
-    rounds = 0
-    while True:
+    sets = tables.stored(texts.select("node", "shingles").join(members.select("node").distinct(), "node", "left_semi"), "shingles")
+    labels = None
+    for step in ("typical", "several", "all"):
         labelled = members.withColumn("label", F.col("node"))
         if labels is not None:
             labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        unconnected = labelled.groupBy("band").agg(F.max("size").alias("size"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        largest = unconnected.agg(F.max("size")).first()[0]
-        done = GROWTH ** (rounds - 1) if rounds > 1 else 0  # centres that each bucket has had
-        if largest is None or done >= largest:
-            return labels
-        if rounds == 0:
-            typical = F.max(F.struct("company", "node", "n", "label")).alias("c")
-            centres = labelled.groupBy("band").agg(typical).select("band", F.lit(-1.0).alias("turn"), "c.node", "c.n", "c.label")
+        unconnected = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        if step == "typical":
+            centre = labelled.groupBy("band").agg(F.max(F.struct("company", *TEXT)).alias("c"))
+            pairs = pairs_with_centres(labelled, centre.select("band", "c.*"), similarity)
         else:
-            place = F.col("turn") * F.col("size")
-            centres = labelled.where((place >= done) & (place < GROWTH**rounds)).join(unconnected.select("band"), "band", "left_semi").select("band", "turn", "node", "n", "label")
-        centres = centres.toDF("band", "centre_turn", "centre", "centre_n", "centre_label")
-        later = F.struct("turn", "node") > F.struct(F.col("centre_turn").alias("turn"), F.col("centre").alias("node"))
-        near = F.least("n", "centre_n") >= similarity * F.greatest("n", "centre_n")
-        pairs = labelled.join(centres, "band").where((F.col("label") != F.col("centre_label")) & later & near)
-        new = tables.stored(similar(pairs.select("node", "centre").distinct(), sets, similarity).toDF("a", "b"), "links")
+            labelled = tables.stored(labelled.join(unconnected, "band", "left_semi"), "unconnected")
+            if labelled.isEmpty():
+                break
+            if step == "several":
+                turn = F.shiftrightunsigned(F.xxhash64("node"), 11) * 2.0**-53
+                pairs = pairs_with_centres(labelled, labelled.where(turn * F.col("size") < CENTRES), similarity)
+            else:
+                pairs = pairs_by_rare_shingles(labelled.select(*TEXT).dropDuplicates(["node"]), sets, similarity)
+        new = tables.stored(similar(pairs, sets, similarity), "links")
         if not new.isEmpty():
-            found = new if found is None else found.unionAll(new)
-            labels = components(found)
-        rounds += 1
+            labels = components(new if labels is None else new.unionAll(labels))
+    return labels
 
 
 def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", n_words: int = 5, similarity: float = 0.8) -> DataFrame:
