@@ -3,28 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from geosift.llm import tables
+from geosift.operators.groups import connected_components
 
 
 def components(links: DataFrame) -> DataFrame:
     """`node` and `label`, the smallest node it is connected with, for all nodes with a link.
 
-    `links` has columns a and b (long). Alternates two steps (Kiveris et al., 2014) until nothing
-    changes: each node ties its larger neighbours, then its smaller ones, to the smallest
-    neighbour. Every step keeps the components and, in the end, leaves a star for each."""
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    state = None
-    while True:
-        both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a")
-        edges = small.select("a", F.col("least").alias("b")).unionAll(small.where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b")))
-        edges = tables.stored(edges.distinct(), "components")
-        before, state = state, edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            roots = edges.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct()
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("label")).unionAll(roots)
+    Each round is written to the shared folder."""
+    return connected_components(links, lambda edges: tables.stored(edges, "components"))
