@@ -8,7 +8,7 @@ text is done when no arrival can come first any more, so long texts need little
 arrival for each shingle.
 
 Texts that agree in all registers of a band share a bucket. All members of a bucket are first
-compared with a few centres, which connects the copies of one text. Where unconnected texts remain,
+compared with three centres, which connects the copies of one text. Where unconnected texts remain,
 an exact filter on their rare shingles finds all pairs that can still be similar. No link inside a
 bucket is lost."""
 
@@ -29,8 +29,6 @@ from geosift.llm.components import components
 BANDS, ROWS = 36, 7
 #: Arrivals that are drawn at a time.
 DRAWN = 1 << 18
-#: Members that a bucket's other members are compared with before the rest is compared in full.
-CENTRES = 8
 #: 64-bit numbers in a parity map.
 PARITY_WORDS = 8
 #: What a comparison needs to know of a text.
@@ -150,9 +148,17 @@ def others(texts: DataFrame, *keys: str) -> DataFrame:
     return texts.select(*keys, *[F.col(c).alias(f"other_{c}") for c in TEXT])
 
 
-def pairs_with_centres(members: DataFrame, centres: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of a bucket's members with its centres that can be similar."""
-    return members.join(others(centres, "band"), "band").where(possible(similarity)).select("node", "other_node")
+def pairs_with_centres(members: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of a bucket's members with its centres that can be similar.
+
+    Centres are the member with the most company, which is the most typical text, and the two at the
+    ends of a random order. The order is the same in all buckets, so that pairs repeat between them."""
+    turn = F.xxhash64("node")
+    chosen = [F.max_by(F.struct(*TEXT), F.struct("company", "node")), F.max_by(F.struct(*TEXT), turn), F.min_by(F.struct(*TEXT), turn)]
+    centres = members.groupBy("band").agg(F.array_distinct(F.array(*chosen)).alias("centres"))
+    centres = centres.select("band", F.explode("centres").alias("c")).select("band", "c.*")
+    pairs = members.join(others(centres, "band"), "band").where(possible(similarity))
+    return pairs.select(F.least("node", "other_node").alias("node"), F.greatest("node", "other_node").alias("other_node"))
 
 
 def pairs_by_rare_shingles(texts: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -186,37 +192,21 @@ def similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return found.select(F.col("node").alias("a"), F.col("other_node").alias("b"))
 
 
-def links(texts: DataFrame, similarity: float) -> DataFrame | None:
-    """Component labels (`node`, `label`) of the texts that have links; null without links.
+def links(texts: DataFrame, similarity: float) -> DataFrame:
+    """Component labels (`node`, `label`) of the texts that have links.
 
-    All members of a bucket are compared with one centre, the member with the most company, which is
-    the most typical text. Buckets that are not one component then get about `CENTRES` more
-    centres. What is still unconnected after that is compared in full by its rare shingles."""
+    All members of a bucket are compared with a few centres. What is still unconnected after that is
+    compared in full by its rare shingles."""
     members = buckets(texts)
     # Few texts share a bucket. Only their shingles take part in the comparisons.
     sets = tables.stored(texts.select("node", "shingles").join(members.select("node").distinct(), "node", "left_semi"), "shingles")
-    labels = None
-    for step in ("typical", "several", "all"):
-        labelled = members.withColumn("label", F.col("node"))
-        if labels is not None:
-            labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        unconnected = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        if step == "typical":
-            centre = labelled.groupBy("band").agg(F.max(F.struct("company", *TEXT)).alias("c"))
-            pairs = pairs_with_centres(labelled, centre.select("band", "c.*"), similarity)
-        else:
-            labelled = tables.stored(labelled.join(unconnected, "band", "left_semi"), "unconnected")
-            if labelled.isEmpty():
-                break
-            if step == "several":
-                turn = F.shiftrightunsigned(F.xxhash64("node"), 11) * 2.0**-53
-                pairs = pairs_with_centres(labelled, labelled.where(turn * F.col("size") < CENTRES), similarity)
-            else:
-                pairs = pairs_by_rare_shingles(labelled.select(*TEXT).dropDuplicates(["node"]), sets, similarity)
-        new = tables.stored(similar(pairs, sets, similarity), "links")
-        if not new.isEmpty():
-            labels = components(new if labels is None else new.unionAll(labels))
-    return labels
+    near = tables.stored(similar(pairs_with_centres(members.withColumn("label", F.col("node")), similarity), sets, similarity), "links")
+    labels = components(near)
+    labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    unconnected = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    rest = tables.stored(labelled.join(unconnected, "band", "left_semi").select(*TEXT).dropDuplicates(["node"]), "unconnected")
+    more = tables.stored(similar(pairs_by_rare_shingles(rest, sets, similarity), sets, similarity), "links")
+    return labels if more.isEmpty() else components(more.unionAll(labels))
 
 
 def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", n_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -229,9 +219,7 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", n_words: i
     rows = sketches(docs, key, text, n_words).withColumn("n", F.size("shingles"))
     equal = rows.groupBy("digest").agg(F.min("row").alias("node"))
     texts = rows.join(equal.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node")
-    labels = links(texts, similarity)
-    if labels is not None:
-        equal = equal.join(labels, "node", "left").select("digest", F.coalesce("label", "node").alias("node"))
+    equal = equal.join(links(texts, similarity), "node", "left").select("digest", F.coalesce("label", "node").alias("node"))
     members = rows.select("row", "id", "digest").join(equal, "digest")
     # Nulls come last, so a class is named after a row that has an id.
     least = F.min(F.struct(F.col("id").isNull().alias("unknown"), "id", "row")).alias("least")
