@@ -16,12 +16,10 @@ from geosift.session import materialize
 def connected_components(links: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """`node` and `label`, the smallest node it is connected with, for all nodes with a link.
 
-    `links` has columns a and b (long). Alternates two steps (Kiveris et al., 2014) until nothing
-    changes: each node ties its larger neighbours, then its smaller ones, to the smallest
-    neighbour. Every step keeps the components and, in the end, leaves a star for each. `store`
-    keeps the result of a round, so that the next one starts from it."""
+    `links` has columns a and b (long). Alternates two steps (Kiveris et al., 2014) until each
+    component is a star: each node ties its larger neighbours, then its smaller ones, to the
+    smallest neighbour. `store` keeps the result of a round, so that the next one starts from it."""
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    state = None
     while True:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
@@ -30,12 +28,18 @@ def connected_components(links: DataFrame, store: Callable[[DataFrame], DataFram
         small = large.join(least, "a")
         edges = small.select("a", F.col("least").alias("b")).unionAll(small.where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b")))
         edges = store(edges.distinct())
-        before, state = state, edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        if _only_stars(edges):
             roots = edges.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct()
             return edges.select(F.col("a").alias("node"), F.col("b").alias("label")).unionAll(roots)
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether each node is tied to one smaller node at most, which is itself tied to none."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).unionAll(edges.select("b", F.lit(0)))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("lowest"))
+    return nodes.agg(F.count_if((F.col("ups") > 1) | ((F.col("ups") == 1) & (F.col("lowest") == 0)))).first()[0] == 0
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Those of `pairs` (a, b) whose tokens have the Jaccard similarity."""
     one = texts.select(F.col("node").alias("a"), F.col("tokens").alias("x"))
