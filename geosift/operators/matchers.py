@@ -280,7 +280,8 @@ def match_token_subset(inputs: DataFrame, gazetteer: DataFrame) -> DataFrame:
     the input's tokens, in any postcode; all texts cleaned by `normalize_street`.
 
     A subset of the input contains in particular its rarest token, so inputs are joined
-    only on each gazetteer row's single rarest token and then checked exactly."""
+    only on each gazetteer row's single rarest token and then checked exactly. Rows with the
+    same tokens are reduced to the one with the lowest `ord` first."""
     inp = inputs.select("row_id", distinct_words(normalize_street("full_address")).alias("I")).where(F.size("I") > 0)
     gaz = gazetteer.select(
         "ord",
@@ -289,7 +290,8 @@ def match_token_subset(inputs: DataFrame, gazetteer: DataFrame) -> DataFrame:
         F.regexp_replace(text_or_empty("postcode"), r"(?U)^\s+|\s+$", "").alias("pc"),
         "ll",
     ).withColumn("U", F.array_union(words("ck"), words("ca")))
-    gaz = gaz.where(F.size(words("ck")) > 0)
+    gaz = gaz.where(F.size(words("ck")) > 0).groupBy(F.array_sort("U").alias("U"))
+    gaz = gaz.agg(F.min_by(F.struct("ord", "ck", "ca", "pc", "ll"), "ord").alias("_c")).select("U", "_c.*")
     rarity = C.token_rarity(gaz, "U")
     gp = C.rarest_prefix(gaz, "ord", "U", rarity, lambda n: F.lit(1))
     it = C.all_tokens(inp, "row_id", "I")
@@ -366,10 +368,13 @@ def match_weighted(
     brand word; +10 if both texts contain a building keyword (substring), -5 if only one
     does; -5 if they name different areas. Running rule by `ord`; accepted at
     round(s) >= threshold.
+
+    The score depends on the cleaned key alone, so each different one is scored once. Of its
+    rows, the running rule can only end at the first, or at the last if s exceeds round(s).
     """
-    gaz = gazetteer.select(
-        "ord", normalize_abbrev("key", abbreviations).alias("ck"), text_or_empty("key").alias("raw_key"), "ll"
-    ).withColumn("K", distinct_words("ck")).where(F.size("K") > 0)
+    row = F.struct("ord", text_or_empty("key").alias("raw_key"), "ll")
+    gaz = gazetteer.groupBy(normalize_abbrev("key", abbreviations).alias("ck")).agg(F.min_by(row, "ord").alias("first"), F.max_by(row, "ord").alias("last"))
+    gaz = gaz.select("ck", "first", "last", F.col("first.ord").alias("ord"), distinct_words("ck").alias("K")).where(F.size("K") > 0)
     inp = inputs.select("row_id", normalize_abbrev("full_address", abbreviations).alias("a")).withColumn("I", distinct_words("a"))
     inp = inp.where(F.size("I") > 0)
 
@@ -391,7 +396,8 @@ def match_weighted(
     s = s + F.when((F.size("K") >= 3) & brand, F.lit(5.0)).otherwise(F.lit(0.0))
     s = s + F.when(kw_i & kw_k, F.lit(10.0)).when(kw_i != kw_k, F.lit(-5.0)).otherwise(F.lit(0.0))
     s = s - F.when(S.area_conflict("a", "ck", areas), F.lit(5.0)).otherwise(F.lit(0.0))
-    scored = scored.withColumn("s", s)
+    ends_at = F.when(F.col("s") > F.bround("s", 0), F.col("last")).otherwise(F.col("first"))
+    scored = scored.withColumn("s", s).select("row_id", "s", ends_at.alias("_c")).select("row_id", "s", "_c.*")
     win = best_candidate(scored, "running", ["ll", "raw_key"], score="s")
     return win.where(F.bround("s", 0) >= F.lit(threshold)).select(
         "row_id", _ll().alias("ll"), F.col("raw_key").alias("matched_key"), F.bround("s", 0).alias("score")

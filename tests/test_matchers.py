@@ -7,9 +7,11 @@ closed-form winner rules equal the sequential ones.
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 
 import brute
+from geosift.operators import candidates
 from geosift.plans import geocode
 
 FOLDERS = ["small", "odd"]
@@ -78,3 +80,31 @@ def test_match_tfidf(spark, folder, request):
     inputs = table(spark, d, "geo_inputs")
     winners = M.match_tfidf(inputs, table(spark, d, "gazetteer"), vocab(spark, d).pairs("abbreviations"))
     assert_same(as_dict(attach_matches(inputs.select("row_id"), winners)), brute.tfidf_match(d))
+
+
+@pytest.mark.parametrize("job, expected", [(geocode.match_token_subset, brute.token_subset), (geocode.match_weighted, brute.weighted_match)])
+def test_repeated_keys_add_no_candidates(spark, small, tmp_path, monkeypatch, job, expected):
+    counts = []
+    join = candidates.join_candidates
+
+    def counted(*args):
+        found = join(*args)
+        counts.append(found.count())
+        return found
+
+    monkeypatch.setattr(candidates, "join_candidates", counted)
+    for copies in (1, 4):
+        folder = tmp_path / str(copies)
+        folder.mkdir()
+        for name in ("geo_inputs", "gazetteer", "match_vocab", "building_sheet"):
+            rows = pd.read_parquet(f"{small}/{name}.parquet")
+            if name == "gazetteer":  # each copy has its own position and coordinates
+                rows = pd.concat([rows.assign(ord=rows["ord"] + n * len(rows) * 10, ll=f"copy {n}") for n in range(copies)])
+            rows.to_parquet(folder / f"{name}.parquet")
+        got = as_dict(job(spark, str(folder)))
+        assert_same(got, expected(str(folder)))
+        coordinates = {ll for ll, _, _ in got.values()}
+    assert "copy 0" in coordinates
+    assert len(set(counts)) == 1
+    if job is geocode.match_weighted:
+        assert "copy 3" in coordinates  # scores above their rounding end at the last copy
