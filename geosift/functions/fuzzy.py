@@ -18,7 +18,10 @@ Token-set and partial ratios are composed around that core:
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -135,17 +138,30 @@ def _partial_ratio_batch(a: pd.Series, b: pd.Series) -> pd.Series:
 partial_ratio_udf = F.pandas_udf(_partial_ratio_batch, T.DoubleType()).asNondeterministic()
 
 
+def possible_mentions(text: Column, targets: list[str], threshold: float) -> Column:
+    """Positions (from 0) of the targets whose partial ratio against the text can reach `threshold`.
+
+    A target of m characters and a window of the text, no longer than it, may differ in
+    2m (1 - threshold / 100) edits. Each edit breaks one piece of the target at most, so if it is cut
+    into one piece more, some piece occurs in the text unchanged. In texts that are not longer than
+    the target the windows are cut from the target, so these all pass."""
+
+    def near(target: str) -> Column:
+        m = len(target)
+        n = int(2 * m * (1 - threshold / 100) + 1e-9) + 1
+        pieces = {target[m * k // n : m * (k + 1) // n] for k in range(n)}
+        return reduce(Column.__or__, [F.contains(text, F.lit(p)) for p in sorted(pieces)], F.length(text) <= m)
+
+    return F.array_compact(F.array(*[F.when(near(t), F.lit(i)) for i, t in enumerate(targets)]).cast("array<int>"))
+
+
 def partial_hits_udf(targets: list[str], threshold: float):
-    """A UDF giving, per text, the positions (from 0) of the targets whose partial ratio
-    against it reaches `threshold`. The target list is a small, fixed vocabulary."""
+    """A UDF giving, per text and positions of targets, those positions whose target has a partial
+    ratio of at least `threshold` against the text. The target list is a small, fixed vocabulary."""
     targets = list(targets)
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def hits(texts: pd.Series) -> pd.Series:
-        res = []
-        for t in texts:
-            t = t or ""
-            res.append([i for i, name in enumerate(targets) if partial_ratio(name, t, threshold) >= threshold])
-        return pd.Series(res)
+    def hits(texts: pd.Series, positions: pd.Series) -> pd.Series:
+        return pd.Series([[i for i in near if partial_ratio(targets[i], t or "", threshold) >= threshold] for t, near in zip(texts, positions)])
 
     return hits.asNondeterministic()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geosift.functions.fuzzy import partial_hits_udf
+from geosift.functions.fuzzy import partial_hits_udf, possible_mentions
 from geosift.functions.text import clean_postcode, strip_ws
 from geosift.operators import filters as FL
 from geosift.operators import profile as PR
@@ -121,8 +121,9 @@ def building_mention_counts(spark: SparkSession, d: str, postcode: str = "43000"
     fuzzily (partial ratio at or above the threshold); zero counts kept.
 
     Addresses are reduced to distinct lower-cased texts first (a partial aggregate), so a
-    repeated address is scored once. Each address is scored against the fixed target list
-    in one Arrow batch call; the hits are exploded and counted per target."""
+    repeated address is scored once. Only addresses that hold a piece of a target unchanged are
+    scored, against the targets in question; the hits are exploded and counted per target.
+    The cleaned texts are stored first, as the search for pieces reads them many times."""
     targets = vocab(spark, d).terms("mention_targets")
     history = table(spark, d, "geo_history")
     addresses = (
@@ -130,7 +131,9 @@ def building_mention_counts(spark: SparkSession, d: str, postcode: str = "43000"
         .select(F.lower(strip_ws(F.col("address"))).alias("a"))
         .distinct()
     )
-    hits = addresses.select(F.explode(partial_hits_udf(targets, threshold)(F.col("a"))).alias("i"))
+    near = materialize(addresses).withColumn("near", possible_mentions(F.col("a"), targets, threshold)).where(F.size("near") > 0)
+    near = near.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "a")  # few bytes, but long scoring
+    hits = near.select(F.explode(partial_hits_udf(targets, threshold)("a", "near")).alias("i"))
     counts = hits.groupBy("i").agg(F.count(F.lit(1)).alias("count"))
     names = spark.createDataFrame([(i, t) for i, t in enumerate(targets)], "i int, name string")
     return names.join(counts, "i", "left").select("name", F.coalesce("count", F.lit(0)).cast("long").alias("count"))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import brute as B
-from geosift.functions.fuzzy import lcs_length, partial_ratio
+from geosift.functions.fuzzy import lcs_length, partial_ratio, possible_mentions
 from geosift.operators.candidates import rank_in_groups
 from geosift.operators.pick import best_candidate
 from geosift.operators.similarity import with_token_set_ratio
@@ -80,3 +80,24 @@ def test_bucketed_rank_equals_row_number(spark):
         members = sorted((m, o) for gg, o, m in rows if gg == g)
         want.update({o: i for i, (m, o) in enumerate(members, start=1)})
     assert got == want
+
+
+def test_no_mention_is_excluded(spark):
+    rng = random.Random(5)
+    targets = ["menara ria", "wisma", "pangsapuri seri indah", "a", "ab ab ab ab", "blok 7"]
+    texts = [""]
+    for _ in range(4000):
+        name = list(rng.choice(targets))
+        for _ in range(rng.randint(0, 4)):
+            place = rng.randrange(len(name) + 1)
+            name[place : place + rng.randint(0, 1)] = rng.choice(["", "a", "x", " "])
+        around = ["".join(rng.choices("abenrx ", k=rng.choice([0, 0, 3, 12]))) for _ in range(2)]
+        texts.append(around[0] + "".join(name) + around[1])
+    rows = spark.createDataFrame([(t,) for t in texts], "a string")
+    for threshold in (90, 75):
+        near = {r.a: r.near for r in rows.select("a", possible_mentions(F.col("a"), targets, threshold).alias("near")).collect()}
+        hits = [(t, i) for t in near for i, name in enumerate(targets) if partial_ratio(name, t) >= threshold]
+        assert len(hits) > 1000
+        assert [h for h in hits if h[1] not in near[h[0]]] == []
+    other = spark.createDataFrame([("lot 12 jalan bukit 43000",)], "a string")
+    assert other.select(possible_mentions(F.col("a"), ["menara ria", "pangsapuri seri indah"], 90)).first()[0] == []
