@@ -108,3 +108,14 @@ def test_repeated_keys_add_no_candidates(spark, small, tmp_path, monkeypatch, jo
     assert len(set(counts)) == 1
     if job is geocode.match_weighted:
         assert "copy 3" in coordinates  # scores above their rounding end at the last copy
+
+
+def test_jaccard_pairs_need_more_than_one_rare_token(spark):
+    """Sets that share one rare token and the common ones cannot reach the threshold, so they make no pair."""
+    common = ["jalan", "no", "43000", "kajang", "mawar"]
+    rows = [(i, "43000", [*common, f"a{i}", f"b{i}", f"c{i}"]) for i in range(50)]
+    inputs = spark.createDataFrame(rows, "row_id long, postcode string, I array<string>")
+    others = [(i, "43000", [*common, f"x{i}", f"y{i}", f"z{i}"]) for i in range(1, 50)]
+    ref = spark.createDataFrame([rows[0], *others], "ord long, postcode string, K array<string>")
+    pairs = candidates.jaccard_pairs(inputs, ref, candidates.token_order(ref, "K"), 0.7)
+    assert [tuple(r) for r in pairs.collect()] == [(0, 0)]
