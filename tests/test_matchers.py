@@ -119,3 +119,12 @@ def test_jaccard_pairs_need_more_than_one_rare_token(spark):
     ref = spark.createDataFrame([rows[0], *others], "ord long, postcode string, K array<string>")
     pairs = candidates.jaccard_pairs(inputs, ref, candidates.token_order(ref, "K"), 0.7)
     assert [tuple(r) for r in pairs.collect()] == [(0, 0)]
+
+
+def test_exploded_tokens_are_not_broadcast(spark):
+    """Tokens take far more room than the small table they come from, so neither side goes through the driver."""
+    left = spark.sql("SELECT id AS row_id, explode(split('a b c', ' ')) AS token FROM range(5)")
+    right = spark.sql("SELECT id AS ord, explode(split('c d', ' ')) AS token FROM range(2)")
+    pairs = candidates.join_candidates(left, right, "row_id", "ord")
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert pairs.count() == 10
