@@ -128,3 +128,11 @@ def test_exploded_tokens_are_not_broadcast(spark):
     pairs = candidates.join_candidates(left, right, "row_id", "ord")
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
     assert pairs.count() == 10
+
+
+def test_pairs_with_several_shared_tokens_come_out_once(spark):
+    """A pair that shares several tokens is scored where it is joined, and only at the first of them."""
+    inputs = spark.sql("SELECT 1L AS row_id, array('a', 'b', 'c') AS I, explode(array('a', 'b', 'c')) AS token")
+    ref = spark.sql("SELECT 7L AS ord, array('b', 'c', 'd') AS K, explode(array('b', 'c', 'd')) AS token")
+    pairs = candidates.join_on_first_shared(inputs, ref)
+    assert [(r.row_id, r.ord, r._shared) for r in pairs.collect()] == [(1, 7, ["b", "c"])]
