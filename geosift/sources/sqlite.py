@@ -2,13 +2,16 @@
 
 A Python data source: the driver reads only the table's lowest and highest `rowid`; each
 partition then opens the file read-only on an executor and reads its own range, so the
-extract runs in parallel and no rows pass through the driver. The file must sit on
-storage every executor can read. The optional `where` filter is SQL run inside SQLite,
-so it is applied before rows leave the file.
+extract runs in parallel and no rows pass through the driver. A table too large for one file
+may be spread over the `.db` files of a folder. The files must sit on storage every executor
+can read. The optional `where` filter is SQL run inside SQLite, so it is applied before rows
+leave the file.
 """
 
 from __future__ import annotations
 
+import glob
+import os
 import sqlite3
 from collections.abc import Iterator, Sequence
 
@@ -22,7 +25,8 @@ def _quote(name: str) -> str:
 
 
 class RowidRange(InputPartition):
-    def __init__(self, lo: int, hi: int) -> None:
+    def __init__(self, path: str, lo: int, hi: int) -> None:
+        self.path = path
         self.lo = lo
         self.hi = hi
 
@@ -36,27 +40,33 @@ class SqliteTableReader(DataSourceReader):
         self.partitions_wanted = int(options.get("numPartitions", "8"))
         self.schema = schema
 
-    def _connect(self) -> sqlite3.Connection:
-        return sqlite3.connect(f"file:{self.path}?mode=ro", uri=True)
+    def _connect(self, path: str) -> sqlite3.Connection:
+        return sqlite3.connect(f"file:{path}?mode=ro", uri=True)
 
     def partitions(self) -> Sequence[InputPartition]:
-        con = self._connect()
+        files = sorted(glob.glob(os.path.join(glob.escape(self.path), "*.db"))) if os.path.isdir(self.path) else [self.path]
+        return [r for path in files for r in self._ranges(path)] or [RowidRange(self.path, 1, 0)]
+
+    def _ranges(self, path: str) -> list[RowidRange]:
+        con = self._connect(path)
         try:
             lo, hi = con.execute(f"SELECT min(rowid), max(rowid) FROM {_quote(self.table)}").fetchone()
         finally:
             con.close()
         if lo is None:
-            return [RowidRange(1, 0)]
+            return []
         n = max(1, min(self.partitions_wanted, hi - lo + 1))
         step = (hi - lo + 1 + n - 1) // n
-        return [RowidRange(lo + i * step, min(hi, lo + (i + 1) * step - 1)) for i in range(n)]
+        return [RowidRange(path, lo + i * step, min(hi, lo + (i + 1) * step - 1)) for i in range(n)]
 
     def read(self, partition: RowidRange) -> Iterator[tuple]:
+        if partition.lo > partition.hi:
+            return
         cols = ", ".join(["rowid"] + [_quote(c) for c in self.columns])
         sql = f"SELECT {cols} FROM {_quote(self.table)} WHERE rowid BETWEEN ? AND ?"
         if self.where:
             sql += f" AND ({self.where})"
-        con = self._connect()
+        con = self._connect(partition.path)
         try:
             for row in con.execute(sql, (partition.lo, partition.hi)):
                 yield tuple(row)
@@ -89,8 +99,9 @@ def sqlite_extract(
     where: str | None = None,
     partitions: int = 8,
 ) -> DataFrame:
-    """Read `columns` of `table` from the SQLite file at `path`, with the `rowid` as the
-    first schema field, in `partitions` parallel `rowid` ranges. `schema` is a DDL string
+    """Read `columns` of `table` from the SQLite file at `path`, or from all `.db` files of the
+    folder `path`, with the `rowid` as the first schema field, in `partitions` parallel `rowid`
+    ranges of each file. `schema` is a DDL string
     naming the output columns (rowid first), e.g. `"ord long, postcode string"`."""
     spark.dataSource.register(SqliteTableSource)
     reader = (
