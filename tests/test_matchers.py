@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 import brute
-from geosift.operators import candidates
+from geosift.operators import candidates, matchers, similarity
 from geosift.plans import geocode
 
 FOLDERS = ["small", "odd"]
@@ -136,3 +136,21 @@ def test_pairs_with_several_shared_tokens_come_out_once(spark):
     ref = spark.sql("SELECT 7L AS ord, array('b', 'c', 'd') AS K, explode(array('b', 'c', 'd')) AS token")
     pairs = candidates.join_on_first_shared(inputs, ref)
     assert [(r.row_id, r.ord, r._shared) for r in pairs.collect()] == [(1, 7, ["b", "c"])]
+
+
+def test_pairs_below_the_threshold_need_no_fuzzy_ratio(spark, monkeypatch):
+    """Where too few tokens are shared, even equal remainders could not lift the score to the threshold."""
+    scored = []
+    ratio = similarity.with_token_set_ratio
+
+    def counted(pairs, **options):
+        scored.append(sorted(r.ord for r in pairs.select("ord").collect()))
+        return ratio(pairs, **options)
+
+    monkeypatch.setattr(similarity, "with_token_set_ratio", counted)
+    inputs = spark.createDataFrame([(1, "mawar melati kenanga cempaka dahlia", "43000")], "row_id long, full_address string, postcode string")
+    keys = [(1, "mawar melati kenanga cempaka dahlia"), (2, "mawar melati kenanga cempaka orkid")]
+    places = spark.createDataFrame([(ord_, key, "43000", "3.1,101.7") for ord_, key in keys], "ord long, key string, postcode string, ll string")
+    found = matchers.match_nodes_strict(inputs, places, [], [])
+    assert scored == [[1]]
+    assert [r.matched_key for r in found.collect()] == ["mawar melati kenanga cempaka dahlia 43000"]
