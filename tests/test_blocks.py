@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from geosift.functions.fuzzy import partial_ratio, partial_ratios
 from geosift.operators import blocks
 from geosift.operators.pick import best_candidate
 
@@ -25,7 +26,7 @@ def _tables(spark):
 def _in_small_pieces(monkeypatch):
     """Deal even small blocks out in many pieces, some of them empty."""
     whole = blocks.map_pieces
-    monkeypatch.setattr(blocks, "map_pieces", lambda *args: whole(*args, rows_per_piece=3))
+    monkeypatch.setattr(blocks, "map_pieces", lambda *args, **kw: whole(*args, **{**kw, "rows_per_piece": 3}))
 
 
 def test_every_pair_of_a_block_comes_once_with_its_counts(spark, monkeypatch):
@@ -66,3 +67,19 @@ def test_a_block_is_spread_over_pieces_of_bounded_size(spark):
     assert len(got) == 6
     assert max(r["n"] for r in got) < 1100 and max(r["m"] for r in got) < 1100
     assert sum(r["n"] * r["m"] for r in got) == 2500 * 1200
+
+
+def test_partial_ratios_of_a_column_are_those_of_each_pair():
+    rng = random.Random(7)
+    # Made-up texts: few letters give many ties, others need one, two and four bytes.
+    for letters, longest, n in (("ab", 9, 800), ("abcdé ", 30, 300), ("ab\U0001f600ж", 12, 300), ("abcdefgh", 300, 20)):
+        a, b = ([("".join(rng.choices(letters, k=rng.randrange(longest)))) for _ in range(n)] for _ in range(2))
+        assert list(partial_ratios(a, b)) == [partial_ratio(x, y) for x, y in zip(a, b)]
+
+
+def test_partial_scores_of_a_block_are_worked_out_in_pieces(spark, monkeypatch):
+    _in_small_pieces(monkeypatch)
+    left, right, inputs, ref = _tables(spark)
+    inputs, ref = inputs.select("row_id", "postcode", F.concat_ws(" ", "I").alias("s")), ref.select("ord", "postcode", F.concat_ws(" ", "K").alias("t"))
+    got = {(r["row_id"], r["ord"]): r["partial"] for r in blocks.partial_scores(inputs, ref).collect()}
+    assert got == {(i, k): partial_ratio(" ".join(x), " ".join(y)) for i, p, x in left for k, q, y in right if p == q}
