@@ -154,3 +154,12 @@ def test_pairs_below_the_threshold_need_no_fuzzy_ratio(spark, monkeypatch):
     found = matchers.match_nodes_strict(inputs, places, [], [])
     assert scored == [[1]]
     assert [r.matched_key for r in found.collect()] == ["mawar melati kenanga cempaka dahlia 43000"]
+
+
+def test_inputs_are_not_broadcast_to_their_candidates(spark):
+    """Cleaned addresses do not go through the driver, however small their file is."""
+    inputs = spark.sql("SELECT id AS row_id, split('a b c', ' ') AS I FROM range(5)")
+    pairs = candidates.distinct_pairs(spark.sql("SELECT id AS row_id, id AS ord FROM range(3)"))
+    found = candidates.join_inputs(pairs, inputs)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 3
