@@ -138,6 +138,16 @@ def test_pairs_with_several_shared_tokens_come_out_once(spark):
     assert [(r.row_id, r.ord, r._shared) for r in pairs.collect()] == [(1, 7, ["b", "c"])]
 
 
+def test_tokens_are_shuffled_as_text(spark):
+    """Token sets are copied once for each rare token, so they go to their partner as text, and arrive as they were."""
+    odd = ["a b", 'say "c"', "caf\u00e9", "back\\slash", ""]
+    inputs = spark.createDataFrame([(1, odd, "a b")], "row_id long, I array<string>, token string")
+    ref = spark.createDataFrame([(7, odd, "a b")], "ord long, K array<string>, token string")
+    pairs = candidates.join_on_first_shared(inputs, ref)
+    assert pairs._jdf.queryExecution().analyzed().toString().count("to_json") == 2
+    assert [(r.I, r.K, r._shared) for r in pairs.collect()] == [(odd, odd, sorted(odd))]
+
+
 def test_pairs_below_the_threshold_need_no_fuzzy_ratio(spark, monkeypatch):
     """Where too few tokens are shared, even equal remainders could not lift the score to the threshold."""
     scored = []
