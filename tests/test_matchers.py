@@ -121,6 +121,15 @@ def test_jaccard_pairs_need_more_than_one_rare_token(spark):
     assert [tuple(r) for r in pairs.collect()] == [(0, 0)]
 
 
+def test_only_the_best_jaccard_pair_of_an_input_is_kept(spark):
+    """All houses of a street are close to each of its addresses, but no more than one pair comes out for each."""
+    street = ["jalan", "mawar", "taman", "melati", "43000", "kajang", "selangor", "no"]
+    inputs = spark.createDataFrame([(i, "43000", [*street, f"h{i}"]) for i in range(20)], "row_id long, postcode string, I array<string>")
+    ref = spark.createDataFrame([(i, "43000", [*street, f"h{i}"]) for i in range(5, 30)] + [(90, "43000", None), (91, "43000", [])], "ord long, postcode string, K array<string>")
+    pairs = candidates.jaccard_pairs(inputs, ref, candidates.token_order(ref, "K"), 0.7)
+    assert sorted(tuple(r) for r in pairs.collect()) == [(i, max(i, 5)) for i in range(20)]
+
+
 def test_exploded_tokens_are_not_broadcast(spark):
     """Tokens take far more room than the small table they come from, so neither side goes through the driver."""
     left = spark.sql("SELECT id AS row_id, explode(split('a b c', ' ')) AS token FROM range(5)")
